@@ -67,3 +67,7 @@ def replay_start(as_of: dt.datetime, checkpoint: dt.datetime, replay: bool = Tru
         midnight = as_of.replace(hour=0, minute=0, second=0, microsecond=0) - dt.timedelta(days=days)
         return min(checkpoint, midnight)
     return checkpoint
+
+
+# Send-time text of the fixed run used by the registered jobs.
+RUN_TIME_TEXT = "2025-06-30 12:00:00"
