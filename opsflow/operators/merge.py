@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from opsflow.operators.relational import first_per_key
+from opsflow.session import shared_dir
 
 BUCKET_COL = "_bucket"
 
@@ -43,6 +44,7 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[
     ``order`` the first row by ``order`` among the stored and the new rows
     wins, so an older row never replaces a newer one.
     """
+    shared_dir(spark)  # the reliable checkpoint below needs the shared folder
     batch = batch.withColumn(BUCKET_COL, bucket_of(keys, buckets))
     touched = [r[0] for r in batch.select(BUCKET_COL).distinct().collect()]
     if not touched:
