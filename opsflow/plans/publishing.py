@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from opsflow.functions.envelope import event_envelope, row_payload
 from opsflow.functions.times import as_datetime
+from opsflow.session import shared_dir
 from opsflow.sinks.delivery import EVENT_SUCCESS, INCIDENT_SUCCESS, deliver, write_ledger
 from opsflow.sinks.objects import move_into
 from opsflow.sources.delimited import delimited_records
@@ -25,7 +26,7 @@ LEDGER_COLUMNS = ["record_no", "record_id", "payload", "status", "ok"]
 def read_objects(spark: SparkSession, root: str, pattern: str = "exports/*/inbox/*") -> DataFrame:
     """Files under ``root`` matching ``pattern`` as (path relative to root, full path, content)."""
     base = root.rstrip("/")
-    files = spark.read.option("wholetext", "true").text(f"{base}/{pattern}")
+    files = spark.read.text(f"{base}/{pattern}", wholetext=True)
     full = F.col("_metadata.file_path")
     rel = F.regexp_extract(full, r"(exports/.*)$", 1)
     return files.select(rel.alias("path"), full.alias("location"), F.col("value").alias("content"))
@@ -69,9 +70,13 @@ def publish_records(spark: SparkSession, inbox_root: str, inbox: str, transport,
     return ledger.select(*LEDGER_COLUMNS)
 
 
-def retry_failed(spark: SparkSession, ledger_path: str, transport, merged_path: str, timeout: float = 2.5,
-                 success=EVENT_SUCCESS) -> DataFrame:
-    """Resend ledger rows that were not accepted; write the merged ledger with attempts and last status."""
+def retry_failed(spark: SparkSession, ledger_path: str, transport, merged_path: str | None = None,
+                 timeout: float = 2.5, success=EVENT_SUCCESS) -> DataFrame:
+    """Resend ledger rows that were not accepted; write the merged ledger with attempts and last status.
+
+    Without ``merged_path`` the merged ledger replaces the stored one (its
+    lineage is cut by a reliable checkpoint first, so nothing is re-sent).
+    """
     ledger = spark.read.parquet(ledger_path)
     failed = ledger.where(~F.col("ok"))
     resent = deliver(failed.select("record_no", "record_id", "payload"), "payload", "record_no", transport,
@@ -84,6 +89,9 @@ def retry_failed(spark: SparkSession, ledger_path: str, transport, merged_path:
         F.coalesce(F.col("retry_status"), F.col("status")).alias("last_status"),
         F.coalesce(F.col("retry_ok"), F.col("ok")).alias("ok"),
     )
+    if merged_path is None:
+        shared_dir(spark)
+        return write_ledger(merged.checkpoint(), ledger_path, mode="overwrite")
     return write_ledger(merged, merged_path)
 
 

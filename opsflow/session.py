@@ -13,6 +13,7 @@ below are the ones the plans are written against:
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,8 +45,10 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that must cut lineage or keep state between runs (checkpoints,
     run logs, stream progress) write below this folder, which on a cluster
-    is shared storage visible to every executor.  It is never invented
-    here: a session without the setting is a configuration error.
+    is shared storage visible to every executor.  Only a local-mode
+    session without the setting gets a fresh folder on this machine (where
+    driver and executors share one disk); on a cluster a missing setting is
+    a configuration error.
     """
     value = spark.sparkContext.getCheckpointDir()
     if not value:
@@ -54,9 +57,12 @@ def shared_dir(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(value)
             value = spark.sparkContext.getCheckpointDir() or value
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder on shared storage"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder on shared storage")
+        value = tempfile.mkdtemp(prefix="opsflow-shared-")
+        spark.conf.set("spark.checkpoint.dir", value)
+        spark.sparkContext.setCheckpointDir(value)
+        value = spark.sparkContext.getCheckpointDir() or value
     return value.rstrip("/")
 
 
