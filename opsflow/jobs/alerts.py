@@ -13,6 +13,7 @@ from opsflow.functions.alerts import field, host_key, parse_ticket_time
 from opsflow.jobs.assets import CURATE_ASSETS_SQL, RULES
 from opsflow.operators import alerts as ops
 from opsflow.operators.relational import newest_n, one_row_per_id
+from opsflow.operators.similarity import text_clusters
 from opsflow.plans import curation
 from opsflow.plans.enrichment import enrich_alerts as enrich
 from opsflow.sources.tables import Tables
@@ -269,3 +270,20 @@ SELECT n.fields.alert_creation_date, n.fields.alertId, n.fields.alertKey, n.fiel
        t.dv_priority, t.dv_active, t.dv_created_time, t.dv_sys_id, t.dv_sys_updated_on
 FROM newest n LEFT JOIN current_tickets t ON t.node_identifier = n.node_identifier
 """
+
+
+def alert_text_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts grouped into clusters of similar descriptions (MinHash bands, text-band components).
+
+    One row per distinct alert: its cluster (the smallest text id of the
+    cluster; NULL without any description words) and the cluster's number
+    of alerts.
+    """
+    alerts = one_row_per_id(ops.select_alerts(Tables(spark, root).alert_events), "event_id").select(
+        "event_id", F.col("fields.full_desc").alias("description"))
+    clusters = text_clusters(alerts, "description")
+    tagged = alerts.join(clusters, alerts["description"] == clusters["text"], "left").select(
+        "event_id", "description", "cluster")
+    sizes = tagged.where(F.col("cluster").isNotNull()).groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("cluster_size"))
+    return tagged.join(sizes, "cluster", "left").select("event_id", "description", "cluster", "cluster_size")
