@@ -13,7 +13,7 @@ import pytest
 
 os.environ.setdefault("TZ", "UTC")
 
-from opsflow.session import build_session  # noqa: E402  (TZ must be set first)
+from opsflow.session import build_session
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 SF_SMALL = os.path.join(DATA_ROOT, "sf0.001")
