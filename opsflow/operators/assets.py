@@ -126,3 +126,17 @@ def item_tiers(items: DataFrame, relations: DataFrame, apps: DataFrame,
 def item_servers(items: DataFrame, servers: DataFrame) -> DataFrame:
     """Items with the host name from a server subtype table sharing their id."""
     return items.join(servers.select(F.col("item_id"), F.col("host_name")), "item_id", "left")
+
+
+def decode_codes(df: DataFrame, column: str, codes: DataFrame, table: str, element: str,
+                 label_col: str = "label") -> DataFrame:
+    """Attach the label of ``column``'s code from a shared code list ``(table_name, element, value, label)``.
+
+    Only the rows of the code list for this table and element are used
+    (so equal codes of other fields never match); the filtered list is a
+    size-checked broadcast.
+    """
+    chosen = codes.where((F.col("table_name") == F.lit(table)) & (F.col("element") == F.lit(element))).select(
+        F.col("value").alias("_code"), F.col("label").alias(label_col))
+    chosen = bounded_broadcast(chosen.dropDuplicates(["_code"]))
+    return df.join(chosen, df[column] == chosen["_code"], "left").drop("_code")
