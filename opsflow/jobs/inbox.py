@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from opsflow.functions.envelope import event_envelope
 from opsflow.functions.times import RUN_TIME_TEXT
 from opsflow.sinks.files import write_csv, write_delimited, write_parquet
-from opsflow.session import run_dir
+from opsflow.session import materialize, run_dir
 from opsflow.sources.delimited import delimited_records, read_delimited
 from opsflow.sources.inbox import RECORD_COLUMNS, data_files, inbox_records, inbox_status as status_of, latest_files
 from opsflow.sources.tables import Tables
@@ -32,7 +32,7 @@ def inbox_quality(spark: SparkSession, root: str) -> DataFrame:
     records = inbox_records(files).withColumn(
         "wrong_width", F.size("fields") != F.size("header")).drop("header", "fields")
     out = run_dir(spark, "inbox_quality")
-    records = records.checkpoint()
+    records = materialize(records, "inbox-records")
     records.where(F.col("sys_id") == F.lit("")).select("path", "record_no", *RECORD_COLUMNS).write.parquet(
         f"{out}/quarantine")
     records.where(F.col("sys_id") != F.lit("")).select("path", "record_no", *RECORD_COLUMNS).write.parquet(

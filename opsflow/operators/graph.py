@@ -1,19 +1,20 @@
 """Graph operators on edge DataFrames: connected components and reachability with hop counts.
 
 Both are iterative DataFrame plans: every round is a join and an
-aggregation over the whole edge set, the lineage is cut with a reliable
-checkpoint after each round (so a lost executor recomputes one round, not
-all of them), and the loop stops when a round changes nothing.  The driver
+aggregation over the whole edge set, and each round's result is written
+once as a table in the shared folder, which cuts the lineage (a lost
+executor recomputes one round, not all of them), and the loop stops when a round changes nothing.  The driver
 only sees one number per round.  Hot vertices (a parent with a huge number
 of children) are handled by partial aggregation and adaptive skew joins.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsflow.session import shared_dir
+from opsflow.session import materialize, run_dir
 
 # Rounds after which an unfinished loop is an error rather than a silently
 # partial answer.  Min-label propagation needs about the graph's diameter.
@@ -32,29 +33,49 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          vertices: DataFrame | None = None) -> DataFrame:
     """``(node_id, component)``: the smallest node id reachable from each node.
 
-    Min-label propagation with label jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label, which roughly halves the remaining distance.
+    Node ids are first numbered in their sort order (a distributed sort, so
+    the smallest number is the smallest id), which makes every later join
+    and aggregation work on 64-bit keys.  Then min-label propagation with
+    label jumping: each round a node takes the smallest label among itself
+    and its neighbours, then the label of its label.  The adjacency is
+    hash-partitioned once and kept, so a round shuffles only labels; each
+    round's labels are written once; the loop ends when no label changed.
     """
     spark = edges.sparkSession
-    shared_dir(spark)
-    adj = undirected(edges, src, dst).checkpoint()
-    nodes = adj.select(F.col("a").alias("node_id"))
+    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+    names = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node")))
     if vertices is not None:
-        nodes = nodes.unionByName(vertices.select(F.col(vertices.columns[0]).alias("node_id")))
-    labels = nodes.distinct().select("node_id", F.col("node_id").alias("label")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        offers = adj.join(labels, adj["b"] == labels["node_id"]).select(F.col("a").alias("node_id"), "label")
-        best = offers.unionByName(labels).groupBy("node_id").agg(F.min("label").alias("label"))
-        hop = best.select(F.col("node_id").alias("_via"), F.col("label").alias("_jump"))
-        jumped = best.join(hop, best["label"] == hop["_via"], "left").select(
-            "node_id", F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.select("node_id", F.col("label").alias("_old")), "node_id").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.select("node_id", F.col("label").alias("component"))
+        names = names.unionByName(vertices.select(F.col(vertices.columns[0]).alias("node")))
+    numbered = materialize(
+        names.where(F.col("node").isNotNull()).distinct().orderBy("node")
+        .withColumn("nid", F.monotonically_increasing_id()), "components-ids")
+    ids_a = numbered.select(F.col("node").alias("a"), F.col("nid").alias("na"))
+    ids_b = numbered.select(F.col("node").alias("b"), F.col("nid").alias("nb"))
+    numeric = pairs.join(ids_a, "a").join(ids_b, "b").select(F.col("na").alias("a"), F.col("nb").alias("b"))
+    adj = materialize(undirected(numeric, "a", "b"), "components-edges")
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    adj = adj.repartition(int(parts), "b").persist(StorageLevel.MEMORY_AND_DISK)
+    labels = numbered.select(F.col("nid").alias("node_id"), F.col("nid").alias("label"))
+    try:
+        for _ in range(MAX_ROUNDS):
+            offers = adj.join(labels, adj["b"] == labels["node_id"]).select(
+                F.col("a").alias("node_id"), "label", F.lit(None).cast("long").alias("old"))
+            own = labels.select("node_id", "label", F.col("label").alias("old"))
+            best = offers.unionByName(own).groupBy("node_id").agg(
+                F.min("label").alias("label"), F.max("old").alias("old"))
+            hop = best.select(F.col("node_id").alias("_via"), F.col("label").alias("_jump"))
+            jumped = best.join(hop, best["label"] == hop["_via"], "left").select(
+                "node_id", F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label"), "old")
+            written = materialize(jumped, "components-labels")
+            changed = written.where(F.col("label") != F.col("old")).limit(1).count()
+            labels = written.select("node_id", "label")
+            if changed == 0:
+                node_names = numbered.select(F.col("nid").alias("node_id"), F.col("node").alias("_node"))
+                comp_names = numbered.select(F.col("nid").alias("label"), F.col("node").alias("component"))
+                return labels.join(node_names, "node_id").join(comp_names, "label").select(
+                    F.col("_node").alias("node_id"), "component")
+    finally:
+        adj.unpersist()
     raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
 
 
@@ -70,21 +91,21 @@ def reachable(starts: DataFrame, edges: DataFrame, src: str = "src", dst: str =
     Breadth-first by rounds: the frontier of new (start, node) pairs is
     extended by one edge and pairs already seen are removed with an
     anti-join, so cycles end and each pair keeps its first (shortest) hop.
+    Each round's new pairs are written once as one partition of a table.
     """
     spark = edges.sparkSession
-    shared_dir(spark)
-    e = edges.select(F.col(src).alias("_from"), F.col(dst).alias("_to")).where(
-        F.col("_from").isNotNull() & F.col("_to").isNotNull()).distinct().checkpoint()
+    e = materialize(edges.select(F.col(src).alias("_from"), F.col(dst).alias("_to")).where(
+        F.col("_from").isNotNull() & F.col("_to").isNotNull()).distinct(), "reach-edges")
     s = starts.select(F.col(starts.columns[0]).alias("start")).distinct()
-    frontier = s.join(e, s["start"] == e["_from"]).select("start", F.col("_to").alias("node")).distinct()
-    frontier = frontier.withColumn("hops", F.lit(1)).checkpoint()
-    seen = frontier
+    table = run_dir(spark, "reach-pairs")
+    first = s.join(e, s["start"] == e["_from"]).select("start", F.col("_to").alias("node")).distinct()
+    first.write.parquet(f"{table}/hops=1")
+    frontier = spark.read.parquet(f"{table}/hops=1")
     for hop in range(2, MAX_ROUNDS + 2):
         if frontier.isEmpty():
-            return seen
+            return spark.read.parquet(table).select("start", "node", F.col("hops").cast("int").alias("hops"))
+        seen = spark.read.parquet(table).select("start", "node")
         step = frontier.join(e, frontier["node"] == e["_from"]).select("start", F.col("_to").alias("node")).distinct()
-        new = step.join(seen.select("start", "node"), ["start", "node"], "left_anti").withColumn(
-            "hops", F.lit(hop)).checkpoint()
-        seen = seen.unionByName(new).checkpoint()
-        frontier = new
+        step.join(seen, ["start", "node"], "left_anti").write.parquet(f"{table}/hops={hop}")
+        frontier = spark.read.parquet(f"{table}/hops={hop}")
     raise RuntimeError(f"reachability did not finish in {MAX_ROUNDS} rounds")

@@ -2,8 +2,9 @@
 
 The table is partitioned into ``buckets`` by a hash of the key.  A merge
 reads only the buckets the batch touches (partition pruning), resolves
-each key to one row, cuts the lineage with a reliable checkpoint (so the
-table may be overwritten while it was an input), and replaces only those
+each key to one row, writes the result once to the shared folder (which
+cuts the lineage, so the table may be overwritten while it was an input),
+and replaces only those
 buckets with dynamic partition overwrite.  Rerunning the same batch
 leaves the table unchanged.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from opsflow.operators.relational import first_per_key
-from opsflow.session import shared_dir
+from opsflow.session import materialize
 
 BUCKET_COL = "_bucket"
 
@@ -44,7 +45,6 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[
     ``order`` the first row by ``order`` among the stored and the new rows
     wins, so an older row never replaces a newer one.
     """
-    shared_dir(spark)  # the reliable checkpoint below needs the shared folder
     batch = batch.withColumn(BUCKET_COL, bucket_of(keys, buckets))
     touched = [r[0] for r in batch.select(BUCKET_COL).distinct().collect()]
     if not touched:
@@ -61,6 +61,6 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[
         merged = kept.unionByName(batch)
     else:
         merged = first_per_key(current.select(*columns).unionByName(batch), list(keys), list(order))
-    merged = merged.checkpoint()
+    merged = materialize(merged, "merge-stage")
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(BUCKET_COL).parquet(path))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsflow.operators.graph import connected_components
+from opsflow.session import materialize
 
 SHINGLE_WORDS = 3
 BANDS = 8
@@ -28,17 +29,28 @@ def word_tokens(text: Column) -> Column:
 
 
 def shingles(tokens: Column, width: int = SHINGLE_WORDS) -> Column:
-    """Distinct runs of ``width`` consecutive words; a shorter text is one shingle of all its words."""
+    """Distinct runs of ``width`` consecutive words; a shorter text is one shingle of all its words.
+
+    ``tokens`` should be a column reference (computed in an earlier
+    projection), so the words are split once per text.
+    """
     n = F.size(tokens)
     runs = F.transform(F.sequence(F.lit(0), n - F.lit(width)),
-                       lambda i: F.array_join(F.slice(tokens, i + 1, width), " "))
+                       lambda i: F.concat_ws(" ", *[F.get(tokens, i + j) for j in range(width)]))
     return F.array_distinct(F.when(n >= width, runs).when(n > 0, F.array(F.array_join(tokens, " "))))
 
 
-def minhash(shingle_set: Column, k: int) -> Column:
-    """``k`` MinHash values: the minimum of a seeded 64-bit hash over the shingles, per seed."""
-    return F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
-                       lambda seed: F.array_min(F.transform(shingle_set, lambda s: F.xxhash64(seed, s))))
+def minhash_signatures(sets: DataFrame, id_col: str, shingles_col: str, k: int) -> DataFrame:
+    """``(id, signature)``: per set, the minimum of ``k`` seeded 64-bit hashes over its shingles.
+
+    Shingles are exploded to rows and the ``k`` hashes are plain columns
+    reduced by one grouped ``min`` per seed, so the hashing runs in
+    generated code and is combined map-side.
+    """
+    rows = sets.select(id_col, F.explode(F.col(shingles_col)).alias("_s"))
+    hashed = rows.select(id_col, *[F.xxhash64(F.lit(seed), F.col("_s")).alias(f"_h{seed}") for seed in range(k)])
+    mins = hashed.groupBy(id_col).agg(*[F.min(f"_h{seed}").alias(f"_h{seed}") for seed in range(k)])
+    return mins.select(id_col, F.array(*[F.col(f"_h{seed}") for seed in range(k)]).alias("signature"))
 
 
 def band_keys(signature: Column, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> Column:
@@ -51,12 +63,16 @@ def band_keys(signature: Column, bands: int = BANDS, rows: int = ROWS_PER_BAND)
 def text_clusters(texts: DataFrame, text_col: str, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
     """``(text, text_id, cluster)`` for each distinct non-empty text; ``cluster`` is the smallest text id in it."""
     distinct = texts.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull()).distinct()
-    sets = distinct.select("text", shingles(word_tokens(F.col("text"))).alias("_sh")).where(F.size("_sh") > 0)
-    sets = sets.withColumn("text_id", F.concat(F.lit("a"), F.sha2(F.col("text"), 256)))
-    keyed = sets.select("text", "text_id", F.explode(band_keys(minhash(F.col("_sh"), bands * rows), bands, rows))
-                        .alias("band"))
-    comps = connected_components(keyed.select("text_id", "band"), "text_id", "band",
-                                 vertices=keyed.select("text_id"))
+    tokens = distinct.select("text", word_tokens(F.col("text")).alias("_tokens")).where(F.size("_tokens") > 0)
+    sets = tokens.select("text", shingles(F.col("_tokens")).alias("_sh"),
+                         F.concat(F.lit("a"), F.sha2(F.col("text"), 256)).alias("text_id"))
+    sets = materialize(sets, "text-shingles")
+    signatures = minhash_signatures(sets, "text_id", "_sh", bands * rows)
+    keyed = signatures.select("text_id", F.explode(band_keys(F.col("signature"), bands, rows)).alias("band"))
+    # A band value held by one text links nothing: keep only shared band values.
+    shared = keyed.groupBy("band").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("band")
+    links = materialize(keyed.join(shared, "band", "left_semi"), "text-bands")
+    comps = connected_components(links, "text_id", "band", vertices=sets.select("text_id"))
     named = comps.where(F.col("node_id").startswith("a"))
     return sets.select("text", "text_id").join(named, sets["text_id"] == named["node_id"]).select(
         "text", "text_id", F.col("component").alias("cluster"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from opsflow.functions.envelope import event_envelope, row_payload
 from opsflow.functions.times import as_datetime
-from opsflow.session import shared_dir
+from opsflow.session import materialize
 from opsflow.sinks.delivery import EVENT_SUCCESS, INCIDENT_SUCCESS, deliver, write_ledger
 from opsflow.sinks.objects import move_into
 from opsflow.sources.delimited import delimited_records
@@ -74,8 +74,8 @@ def retry_failed(spark: SparkSession, ledger_path: str, transport, merged_path:
                  timeout: float = 2.5, success=EVENT_SUCCESS) -> DataFrame:
     """Resend ledger rows that were not accepted; write the merged ledger with attempts and last status.
 
-    Without ``merged_path`` the merged ledger replaces the stored one (its
-    lineage is cut by a reliable checkpoint first, so nothing is re-sent).
+    Without ``merged_path`` the merged ledger replaces the stored one (it is
+    written once to the shared folder first, so nothing is re-sent).
     """
     ledger = spark.read.parquet(ledger_path)
     failed = ledger.where(~F.col("ok"))
@@ -90,8 +90,7 @@ def retry_failed(spark: SparkSession, ledger_path: str, transport, merged_path:
         F.coalesce(F.col("retry_ok"), F.col("ok")).alias("ok"),
     )
     if merged_path is None:
-        shared_dir(spark)
-        return write_ledger(merged.checkpoint(), ledger_path, mode="overwrite")
+        return write_ledger(materialize(merged, "ledger-merge"), ledger_path, mode="overwrite")
     return write_ledger(merged, merged_path)
 
 
