@@ -10,12 +10,13 @@ it meets the item:
    to) one summary row: passing-offering fields with its service,
    application fields with its rank and best tier, the smallest linked
    group name.  Built with one union and one aggregation keyed on parent id.
-2. Items in scope meet their relations once and the parent summaries once
-   (a shuffle join that adaptive execution turns into a broadcast when the
-   summaries are small at runtime, and splits when a parent is hot).
-3. One aggregation per item picks, independently per branch, the first
+2. Relations meet the parent summaries once, on parent id (a shuffle join
+   that adaptive execution turns into a broadcast when the summaries are
+   small at runtime, and splits when a parent is hot).
+3. One aggregation per child picks, independently per branch, the first
    passing offering, the best-ranked application, the smallest group and
-   the first tier; an item without a passing offering drops out.
+   the first tier (combined map-side); a child without a passing offering
+   drops out, and the rest meet the items in scope.
 4. One pick per name: lowest rank, then lowest item id.
 
 Every output row is a combination the full product contains, with the
@@ -108,13 +109,16 @@ def parent_summaries(relations: DataFrame, apps: DataFrame, offerings: DataFrame
 def curate_items(items: DataFrame, relations: DataFrame, apps: DataFrame, offerings: DataFrame,
                  services: DataFrame, links: DataFrame, groups: DataFrame, locations: DataFrame,
                  rules: CurationRules = CurationRules()) -> DataFrame:
-    """One row per in-scope item with a passing offering: its picks per branch and its rank."""
-    scoped = item_locations(scoped_items(items, rules).select(*ITEM_COLUMNS), locations)
-    # Parent summaries grow with the applications; adaptive execution turns
-    # this join into a broadcast when the summary stage is small at runtime.
+    """One row per in-scope item with a passing offering: its picks per branch and its rank.
+
+    Relations meet the parent summaries on parent id, then are reduced per
+    child with partial (map-side) aggregation before the shuffle on child id,
+    so the only relation-sized shuffle is the one by parent id.  The reduced
+    rows then meet the items in scope.
+    """
     parents = parent_summaries(relations, apps, offerings, services, links, groups, rules)
     rel = relations.select(F.col("child_id"), F.col("parent_id"))
-    item_rel = scoped.join(rel, scoped["item_id"] == rel["child_id"], "inner").join(parents, "parent_id", "left")
+    enriched = rel.join(parents, "parent_id", "left")
 
     rank = F.coalesce(F.col("app.criticality_rank"), F.lit("29"))
     app_pick = F.struct(
@@ -133,14 +137,16 @@ def curate_items(items: DataFrame, relations: DataFrame, apps: DataFrame, offeri
         F.col("app.tier_name").isNotNull(),
         F.struct(F.col("app.tier_name"), F.col("app.application_team").isNull(), F.col("app.application_team")),
     )
-    item_keys = ITEM_COLUMNS + ["location"]
-    per_item = item_rel.groupBy(*item_keys).agg(
+    per_child = enriched.groupBy("child_id").agg(
         F.min_by(F.col("off"), F.col("off.offering_id")).alias("off"),
         F.min_by(app_pick, app_order).alias("app"),
         F.min_by(tier_pick, tier_order).alias("tier"),
         F.min("group_name").alias("support_group"),
-    )
-    return per_item.where(F.col("off").isNotNull()).select(
+    ).where(F.col("off").isNotNull())
+
+    scoped = item_locations(scoped_items(items, rules).select(*ITEM_COLUMNS), locations)
+    item_keys = ITEM_COLUMNS + ["location"]
+    return scoped.join(per_child, scoped["item_id"] == per_child["child_id"], "inner").select(
         *item_keys,
         F.col("off.service").alias("service"),
         F.col("app.application").alias("application"),
