@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsflow.functions.times import as_datetime, utc
+
 DEFAULT_BUCKET_SECONDS = 3600
 
 
@@ -75,7 +77,8 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int,
     gap = F.unix_micros(F.col(ts)) - F.unix_micros(F.col("prev_ts"))
     pairs = pairs.withColumn(
         "_start", F.when(F.col("prev_ts").isNull() | (gap > F.lit(gap_seconds * 1_000_000)), F.col(ts)))
-    running = Window.partitionBy(*keys, "_bucket").orderBy(F.col(ts)).rowsBetween(Window.unboundedPreceding, 0)
+    # A range frame: rows with equal times see each other's start, whatever order lag() gave them.
+    running = Window.partitionBy(*keys, "_bucket").orderBy(F.col(ts)).rangeBetween(Window.unboundedPreceding, 0)
     pairs = pairs.withColumn("_start_in", F.max("_start").over(running))
     summary = pairs.groupBy(*keys, "_bucket").agg(F.max("_start").alias("_slice_start"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -93,9 +96,9 @@ def hourly_outliers(df: DataFrame, key: str, ts: str, distinct_col: str, start:
     per-key sum and sum of squares over the fixed number of hours in
     ``[start, end)``, so the empty hours are never materialised.
     """
-    hours = F.floor(
-        (F.unix_micros(F.to_timestamp(F.lit(end))) - F.unix_micros(F.to_timestamp(F.lit(start)))) / F.lit(3_600_000_000))
-    in_range = df.where((F.col(ts) >= F.to_timestamp(F.lit(start))) & (F.col(ts) < F.to_timestamp(F.lit(end))))
+    lo, hi = as_datetime(start), as_datetime(end)
+    hours = F.lit(float((hi - lo).total_seconds() // 3600))
+    in_range = df.where((F.col(ts) >= utc(lo)) & (F.col(ts) < utc(hi)))
     per_hour = in_range.groupBy(key, F.date_trunc("hour", F.col(ts)).alias("hour")).agg(
         F.count_distinct(F.col(distinct_col)).alias("events"))
     stats = per_hour.groupBy(key).agg(
