@@ -178,8 +178,9 @@ SELECT n.node, COALESCE(i.items, 0) AS items, i.item_id FROM nodes n LEFT JOIN i
 
 
 def _events_per_host(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct alert events per host key: the alert side pre-aggregated before any join."""
-    return _distinct_alerts(spark, root).select(host_key(F.col("node_name")).alias("host"), "event_id")
+    """Alert rows with the host key of their node (repeated deliveries are removed by the distinct counts)."""
+    alerts = ops.labelled_alerts(Tables(spark, root).alert_events)
+    return alerts.select(host_key(F.col("node_name")).alias("host"), "event_id")
 
 
 def group_alert_load(spark: SparkSession, root: str) -> DataFrame:

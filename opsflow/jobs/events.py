@@ -36,9 +36,12 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).alert_events
 
 
-def _node_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct alerts with ``node`` (host key of the node name); NULL nodes dropped."""
-    alerts = one_row_per_id(ops.labelled_alerts(_events(spark, root)), "event_id")
+def _node_alerts(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
+    """Alerts with ``node`` (host key of the node name), NULL nodes dropped; one row per event id
+    unless ``distinct`` is off (for jobs that count distinct event ids anyway, saving a shuffle)."""
+    alerts = ops.labelled_alerts(_events(spark, root))
+    if distinct:
+        alerts = one_row_per_id(alerts, "event_id")
     return alerts.withColumn("node", host_key(F.col("node_name"))).where(F.col("node").isNotNull())
 
 
@@ -172,7 +175,8 @@ def ingest_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def noisy_nodes_topk(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` nodes with the most distinct alerts, ranked 1..k (ties by node)."""
-    per_node = _node_alerts(spark, root).groupBy("node").agg(F.count(F.lit(1)).alias("events"))
+    per_node = _node_alerts(spark, root, distinct=False).groupBy("node").agg(
+        F.count_distinct("event_id").alias("events"))
     top = per_node.orderBy(F.col("events").desc(), F.col("node").asc()).limit(k)
     # A global window over at most k rows.
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("events").desc(), F.col("node").asc())))
@@ -189,7 +193,8 @@ FROM n ORDER BY events DESC, node LIMIT 10
 
 def alert_rate_sliding(spark: SparkSession, root: str) -> DataFrame:
     """Distinct alerts per node over 15-minute windows sliding every 5 minutes."""
-    return ts_ops.windowed_distinct_counts(_node_alerts(spark, root), ["node"], "ts", "15 minutes", "5 minutes",
+    return ts_ops.windowed_distinct_counts(_node_alerts(spark, root, distinct=False), ["node"], "ts", "15 minutes",
+                                           "5 minutes",
                                            "event_id")
 
 
@@ -228,7 +233,8 @@ FROM s GROUP BY node, ep
 
 def alert_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Node-hours with more alerts than the node's hourly mean plus three standard deviations."""
-    return ts_ops.hourly_outliers(_node_alerts(spark, root), "node", "ts", "event_id", MONTH_START, MONTH_END)
+    return ts_ops.hourly_outliers(_node_alerts(spark, root, distinct=False), "node", "ts", "event_id", MONTH_START,
+                                  MONTH_END)
 
 
 ALERT_ANOMALIES_SQL = f"""
