@@ -125,3 +125,8 @@ def in_scope(items_division: Column, team: Column, status: Column, class_name: C
         & (status != F.lit(rules.retired_status))
         & (class_name != F.lit(rules.application_class))
     )
+
+
+def service_level(name: Column, mapping: dict[str, str]) -> Column:
+    """Service level of an offering name from an exact mapping; other names pass through unchanged."""
+    return F.coalesce(F.try_element_at(_literal_map(mapping), name), name) if mapping else name

@@ -71,3 +71,21 @@ def replay_start(as_of: dt.datetime, checkpoint: dt.datetime, replay: bool = Tru
 
 # Send-time text of the fixed run used by the registered jobs.
 RUN_TIME_TEXT = "2025-06-30 12:00:00"
+
+
+# Text time layouts read by the jobs, by name.
+PARSE_FORMATS = {
+    "iso_seconds": "yyyy-MM-dd HH:mm:ss",
+    "search_time": "MM/dd/yyyy:HH:mm:ss",
+    "alert_created": "MM/dd/yyyy HH:mm:ss",
+}
+
+
+def parse_time(text: Column, style: str = "iso_seconds") -> Column:
+    """Text to timestamp in one of :data:`PARSE_FORMATS` (or a literal pattern); bad text gives NULL."""
+    return F.try_to_timestamp(text, F.lit(PARSE_FORMATS.get(style, style)))
+
+
+def filter_dates(ts: Column, lo: str, hi: str) -> Column:
+    """Inclusive ``BETWEEN`` of two dates; the upper bound is midnight at the start of ``hi``."""
+    return ts.between(F.to_timestamp(F.lit(lo)), F.to_timestamp(F.lit(hi)))

@@ -73,3 +73,18 @@ def select_configured(df: DataFrame, fields: Sequence[str]) -> DataFrame:
 def select_lenient(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Fixed output columns; a field the input lacks becomes a NULL string."""
     return df.select(*[F.col(f) if f in df.columns else F.lit(None).cast("string").alias(f) for f in fields])
+
+
+def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Order by the keys ascending with NULLs last (use only where the order is the result)."""
+    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+
+
+def preview_rows(df: DataFrame, n: int, offset: int = 0) -> DataFrame:
+    """``n`` rows after skipping ``offset`` (a preview: which rows is not promised without an order)."""
+    return df.offset(offset).limit(n) if offset else df.limit(n)
+
+
+def filter_present(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose column is not NULL (after an outer join: rows that found a match)."""
+    return df.where(F.col(column).isNotNull())

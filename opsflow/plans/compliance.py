@@ -69,3 +69,8 @@ def run_collection(output: DataFrame, day: dt.date, current_path: str, history_p
     """Write a day's collection as the current output and as that day's history copy."""
     write_with_history(collect_compliance(output, day), current_path, history_path)
     return output.sparkSession.read.parquet(current_path)
+
+
+def hosts_in_text(text) -> F.Column:
+    """All hosts listed in a multi-line text (``- Name: <host>`` at a line start), as an array."""
+    return F.regexp_extract_all(text, F.lit(r"(?m)^- Name: ([^ \n]+)"), 1)
