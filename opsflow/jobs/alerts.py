@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from opsflow.functions.alerts import field, host_key, parse_ticket_time
 from opsflow.jobs.assets import CURATE_ASSETS_SQL, RULES
+from opsflow.functions.times import utc
 from opsflow.operators import alerts as ops
 from opsflow.operators.relational import newest_n, one_row_per_id
 from opsflow.operators.similarity import text_clusters
@@ -288,3 +289,28 @@ def alert_text_clusters(spark: SparkSession, root: str) -> DataFrame:
     sizes = tagged.where(F.col("cluster").isNotNull()).groupBy("cluster").agg(
         F.count(F.lit(1)).alias("cluster_size"))
     return tagged.join(sizes, "cluster", "left").select("event_id", "description", "cluster", "cluster_size")
+
+
+BACKLOG_AS_OF = "2025-06-30 12:00:00"
+
+
+def ticket_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Open tickets per priority and age bucket at the run time (age from the parsed creation time)."""
+    tickets = Tables(spark, root).tickets.where(F.col("dv_active") == F.lit("true"))
+    created = parse_ticket_time(F.col("dv_created_time"))
+    days = (F.unix_micros(utc(BACKLOG_AS_OF)) - F.unix_micros(created)) / F.lit(86_400_000_000)
+    bucket = (F.when(created.isNull(), "unknown").when(days < 1, "0-1d").when(days < 7, "1-7d")
+              .when(days < 30, "7-30d").otherwise("30d+"))
+    return tickets.groupBy("dv_priority", bucket.alias("age_bucket")).agg(
+        F.count(F.lit(1)).alias("tickets"), F.min(created).alias("oldest_created"))
+
+
+TICKET_BACKLOG_SQL = f"""
+WITH t AS (SELECT dv_priority, try_strptime(dv_created_time, '%Y-%m-%d %H:%M:%S')::TIMESTAMPTZ AS created
+           FROM tickets WHERE dv_active = 'true'),
+a AS (SELECT *, (epoch_us(TIMESTAMPTZ '{BACKLOG_AS_OF}+00') - epoch_us(created)) / 86400000000 AS days FROM t)
+SELECT dv_priority, CASE WHEN created IS NULL THEN 'unknown' WHEN days < 1 THEN '0-1d' WHEN days < 7 THEN '1-7d'
+                         WHEN days < 30 THEN '7-30d' ELSE '30d+' END AS age_bucket,
+       count(*) AS tickets, min(created) AS oldest_created
+FROM a GROUP BY ALL
+"""

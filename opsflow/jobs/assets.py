@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsflow.functions.assets import CurationRules, criticality_label, offering_passes, service_tier
+from opsflow.functions.times import utc
 from opsflow.operators import assets as ops
 from opsflow.plans import curation
 from opsflow.sources.tables import Tables
@@ -335,3 +336,25 @@ FROM config_items i
 LEFT JOIN (SELECT item_id, lower(trim(name)) AS host_name FROM config_items WHERE ends_with(class_name, '_server')) s
   ON s.item_id = i.item_id
 """
+
+
+STALE_AS_OF = "2025-06-30 12:00:00"
+STALE_DAYS = 30
+
+
+def stale_items(spark: SparkSession, root: str) -> DataFrame:
+    """In-scope items whose last change (the later of created and updated) is over 30 days before the run time."""
+    items = ops.scoped_items(Tables(spark, root).config_items, RULES)
+    last = F.greatest(F.col("created_at"), F.col("updated_at"))
+    age = F.floor((F.unix_micros(utc(STALE_AS_OF)) - F.unix_micros(last)) / F.lit(86_400_000_000)).cast("long")
+    return items.select("item_id", "name", "op_team", last.alias("last_change"), age.alias("days_stale")).where(
+        F.col("days_stale") > STALE_DAYS)
+
+
+STALE_ITEMS_SQL = f"""
+SELECT item_id, name, op_team, greatest(created_at, updated_at) AS last_change,
+       CAST(floor((epoch_us(TIMESTAMPTZ '{STALE_AS_OF}+00') - epoch_us(greatest(created_at, updated_at))) / 86400000000)
+            AS BIGINT) AS days_stale
+FROM config_items WHERE {_SCOPE_SQL}
+  AND floor((epoch_us(TIMESTAMPTZ '{STALE_AS_OF}+00') - epoch_us(greatest(created_at, updated_at))) / 86400000000) > {STALE_DAYS}
+"""

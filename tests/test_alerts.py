@@ -14,6 +14,7 @@ CASES = [
     (alerts.group_alert_load, alerts.GROUP_ALERT_LOAD_SQL),
     (alerts.alerts_by_rank, alerts.ALERTS_BY_RANK_SQL),
     (alerts.enrich_alerts, alerts.ENRICH_ALERTS_SQL),
+    (alerts.ticket_backlog, alerts.TICKET_BACKLOG_SQL),
     (events.scan_index, events.SCAN_INDEX_SQL),
     (events.union_indexes, events.UNION_INDEXES_SQL),
     (events.recent_events, events.RECENT_EVENTS_SQL),
