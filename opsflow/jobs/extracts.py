@@ -27,6 +27,7 @@ AS_OF = as_datetime("2025-06-30 12:00:00")
 MIDNIGHT_RUN = as_datetime("2025-06-30 00:00:00")
 WINDOW_START = as_datetime("2025-06-23 00:00:00")
 BACKFILL_START = as_datetime("2024-01-01 00:00:00")
+TICKET_SPLIT = as_datetime("2025-06-15 00:00:00")
 
 SOURCES = [
     plan.Source("itsm|config_items", plan.INCREMENTAL, initial_checkpoint=as_datetime("2025-06-23 00:00:00")),
@@ -194,7 +195,8 @@ WHERE created_at < TIMESTAMPTZ '2025-06-23 00:00:00+00' AND item_id NOT IN (SELE
 
 
 def merge_ticket_state(spark: SparkSession, root: str) -> DataFrame:
-    """Tickets upserted in two batches (and one repeated) into a state table keyed by alert identity."""
+    """Tickets upserted into a state table keyed by alert identity: the newer half first, then the older
+    half (which must not replace anything newer), then the newer half again (which must change nothing)."""
     path = f"{run_dir(spark, 'merge_ticket_state')}/tickets"
     tickets = Tables(spark, root).tickets.select(
         "node_identifier", "dv_sys_id", "dv_number", "dv_state",
@@ -202,8 +204,8 @@ def merge_ticket_state(spark: SparkSession, root: str) -> DataFrame:
         parse_ticket_time(F.col("dv_sys_updated_on")).alias("updated"),
     )
     order = [F.col("updated").desc_nulls_last(), F.col("dv_sys_id").desc()]
-    part = F.pmod(F.xxhash64("dv_sys_id"), F.lit(2))
-    for batch in (tickets.where(part == 1), tickets.where(part == 0), tickets.where(part == 1)):
+    newer = F.coalesce(F.col("updated") >= utc(TICKET_SPLIT), F.lit(False))
+    for batch in (tickets.where(newer), tickets.where(~newer), tickets.where(newer)):
         merge.merge_into(spark, path, batch, ["node_identifier"], order)
     return merge.read_table(spark, path).select("node_identifier", "dv_sys_id", "dv_number", "dv_state", "open")
 
