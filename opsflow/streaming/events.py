@@ -36,20 +36,36 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files: int | Non
     return reader.parquet(root)
 
 
-def run_available(writer: DataStreamWriter) -> None:
-    """Process everything available now, then stop."""
-    query = writer.trigger(availableNow=True).start()
+def run_available(writer: DataStreamWriter, spark: SparkSession | None = None,
+                  state_partitions: int | None = None) -> None:
+    """Process everything available now, then stop.
+
+    ``state_partitions`` sets how many partitions a new stateful query keeps
+    its state in (fixed in the checkpoint at the first start; by default the
+    cluster's parallelism rather than a constant).
+    """
+    previous = None
+    if spark is not None:
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        wanted = state_partitions or spark.sparkContext.defaultParallelism
+        spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        if previous is not None:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def dedup_events(events: DataFrame, out: str, checkpoint: str, lateness: str = LATENESS) -> None:
+def dedup_events(events: DataFrame, out: str, checkpoint: str, lateness: str = LATENESS,
+                 state_partitions: int | None = None) -> None:
     """Emit each event id once; dedup state is kept for ``lateness`` of event time."""
     unique = events.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["event_id"])
     run_available(unique.select("event_id", "ts", "indexed_at", "index_name", "host").writeStream
                   .format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-                  .outputMode("append"))
+                  .outputMode("append"), events.sparkSession, state_partitions)
 
 
 def export_index(events: DataFrame, index: str, out: str, checkpoint: str) -> None:
@@ -61,7 +77,7 @@ def export_index(events: DataFrame, index: str, out: str, checkpoint: str) -> No
 
 
 def latest_alerts(events: DataFrame, tickets: DataFrame, state_path: str, checkpoint: str,
-                  lateness: str = "3 days") -> None:
+                  lateness: str = "3 days", state_partitions: int | None = None) -> None:
     """Maintain the newest alert per identity with its ticket number in a keyed state table.
 
     Repeated deliveries are dropped with watermark-bounded state; each
@@ -80,10 +96,12 @@ def latest_alerts(events: DataFrame, tickets: DataFrame, state_path: str, checkp
         with_ticket = newest.join(lookup, newest["node_identifier"] == lookup["_key"], "left").drop("_key")
         merge.merge_into(batch.sparkSession, state_path, with_ticket, ["node_identifier"], order)
 
-    run_available(alerts.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint))
+    run_available(alerts.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint),
+                  events.sparkSession, state_partitions)
 
 
-def hourly_counts(events: DataFrame, state_path: str, checkpoint: str, lateness: str = LATENESS) -> None:
+def hourly_counts(events: DataFrame, state_path: str, checkpoint: str, lateness: str = LATENESS,
+                  state_partitions: int | None = None) -> None:
     """Distinct events per index and event-time hour, updated as events (up to ``lateness`` late) arrive.
 
     Counts are emitted in update mode and merged by (index, hour), so the
@@ -97,7 +115,8 @@ def hourly_counts(events: DataFrame, state_path: str, checkpoint: str, lateness:
     def upsert(batch: DataFrame, _epoch: int) -> None:
         merge.merge_into(batch.sparkSession, state_path, batch, ["index_name", "window_start"])
 
-    run_available(counts.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint))
+    run_available(counts.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint),
+                  events.sparkSession, state_partitions)
 
 
 def consume_inbox(spark: SparkSession, inbox_root: str, out: str, checkpoint: str, archive_dir: str | None = None,
