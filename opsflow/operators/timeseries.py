@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsflow.functions.times import as_datetime, utc
+from opsflow.session import materialize
 
 DEFAULT_BUCKET_SECONDS = 3600
 
@@ -41,9 +42,13 @@ def windowed_distinct_counts(df: DataFrame, keys: Sequence[str], ts: str, width:
 
 def consecutive_pairs(df: DataFrame, keys: Sequence[str], ts: str,
                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Each row with ``prev_ts``: the previous time of its key (NULL for the key's first row)."""
+    """Each row with ``prev_ts``: the previous time of its key (NULL for the key's first row).
+
+    The input is written once first, so the slice pass and the summary pass
+    read it instead of recomputing it.
+    """
     keys = list(keys)
-    sliced = df.withColumn("_bucket", _bucket(ts, bucket_seconds))
+    sliced = materialize(df.withColumn("_bucket", _bucket(ts, bucket_seconds)), "ordered-slices")
     in_slice = Window.partitionBy(*keys, "_bucket").orderBy(F.col(ts))
     sliced = sliced.withColumn("_prev_in", F.lag(F.col(ts)).over(in_slice))
     summary = sliced.groupBy(*keys, "_bucket").agg(F.max(F.col(ts)).alias("_last"))
@@ -79,7 +84,7 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int,
         "_start", F.when(F.col("prev_ts").isNull() | (gap > F.lit(gap_seconds * 1_000_000)), F.col(ts)))
     # A range frame: rows with equal times see each other's start, whatever order lag() gave them.
     running = Window.partitionBy(*keys, "_bucket").orderBy(F.col(ts)).rangeBetween(Window.unboundedPreceding, 0)
-    pairs = pairs.withColumn("_start_in", F.max("_start").over(running))
+    pairs = materialize(pairs.withColumn("_start_in", F.max("_start").over(running)), "session-slices")
     summary = pairs.groupBy(*keys, "_bucket").agg(F.max("_start").alias("_slice_start"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.withColumn("_carry", F.max("_slice_start").over(before)).select(*keys, "_bucket", "_carry")
