@@ -12,6 +12,8 @@ CASES = [
     (graph.invalid_ip_quarantine, graph.INVALID_IP_QUARANTINE_SQL),
     (graph.offering_footprint, graph.OFFERING_FOOTPRINT_SQL),
     (graph.unowned_items, graph.UNOWNED_ITEMS_SQL),
+    (graph.ci_components, graph.CI_COMPONENTS_SQL),
+    (graph.service_impact_closure, graph.SERVICE_IMPACT_CLOSURE_SQL),
 ]
 ROOTS = pytest.mark.parametrize("root", [SF_SMALL, ODD], ids=["sf0.001", "odd"])
 
