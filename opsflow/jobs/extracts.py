@@ -7,8 +7,6 @@ the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from opsflow.plans.curation import curate_assets, most_critical_app
 from opsflow.plans.enrichment import enrich_alerts

@@ -1,7 +1,5 @@
 import os
 
-from conftest import SF_SMALL, assert_same
-
 
 def test_jdbc_round_trip_in_parallel_slices(spark, scratch_dir):
     """Embedded in-process database (no server): write a table, read it back split into slices."""
