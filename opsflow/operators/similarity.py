@@ -22,22 +22,20 @@ BANDS = 8
 ROWS_PER_BAND = 4
 
 
-def word_tokens(text: Column) -> Column:
-    """Lower-cased words (letters and digits of any script)."""
-    words = F.split(F.lower(text), r"[^\p{L}\p{N}]+")
-    return F.filter(words, lambda w: w != F.lit(""))
+def normalized_words(text: Column) -> Column:
+    """Lower-cased words (letters and digits of any script) separated by single spaces."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
 
-def shingles(tokens: Column, width: int = SHINGLE_WORDS) -> Column:
-    """Distinct runs of ``width`` consecutive words; a shorter text is one shingle of all its words.
+def shingles(words: Column, width: int = SHINGLE_WORDS) -> Column:
+    """Distinct runs of ``width`` consecutive words of a normalized text; a shorter text is one shingle.
 
-    ``tokens`` should be a column reference (computed in an earlier
-    projection), so the words are split once per text.
+    One native regular expression: at every word start, a look-ahead captures
+    the next ``width`` words.
     """
-    n = F.size(tokens)
-    runs = F.transform(F.sequence(F.lit(0), n - F.lit(width)),
-                       lambda i: F.concat_ws(" ", *[F.get(tokens, i + j) for j in range(width)]))
-    return F.array_distinct(F.when(n >= width, runs).when(n > 0, F.array(F.array_join(tokens, " "))))
+    run = " ".join(["[^ ]+"] * width)
+    runs = F.regexp_extract_all(words, F.lit(f"(?<![^ ])(?=({run}))"), 1)
+    return F.when(F.size(runs) > 0, F.array_distinct(runs)).when(words != F.lit(""), F.array(words))
 
 
 def minhash_signatures(sets: DataFrame, id_col: str, shingles_col: str, k: int) -> DataFrame:
@@ -63,16 +61,17 @@ def band_keys(signature: Column, bands: int = BANDS, rows: int = ROWS_PER_BAND)
 def text_clusters(texts: DataFrame, text_col: str, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
     """``(text, text_id, cluster)`` for each distinct non-empty text; ``cluster`` is the smallest text id in it."""
     distinct = texts.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull()).distinct()
-    tokens = distinct.select("text", word_tokens(F.col("text")).alias("_tokens")).where(F.size("_tokens") > 0)
-    sets = tokens.select("text", shingles(F.col("_tokens")).alias("_sh"),
-                         F.concat(F.lit("a"), F.sha2(F.col("text"), 256)).alias("text_id"))
+    words = distinct.select("text", normalized_words(F.col("text")).alias("_words")).where(F.col("_words") != "")
+    sets = words.select("text", shingles(F.col("_words")).alias("_sh"),
+                        F.concat(F.lit("a"), F.sha2(F.col("text"), 256)).alias("text_id"))
     sets = materialize(sets, "text-shingles")
     signatures = minhash_signatures(sets, "text_id", "_sh", bands * rows)
     keyed = signatures.select("text_id", F.explode(band_keys(F.col("signature"), bands, rows)).alias("band"))
     # A band value held by one text links nothing: keep only shared band values.
     shared = keyed.groupBy("band").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("band")
     links = materialize(keyed.join(shared, "band", "left_semi"), "text-bands")
-    comps = connected_components(links, "text_id", "band", vertices=sets.select("text_id"))
+    # Only linked texts need the component rounds; every other text is a cluster of its own.
+    comps = connected_components(links, "text_id", "band")
     named = comps.where(F.col("node_id").startswith("a"))
-    return sets.select("text", "text_id").join(named, sets["text_id"] == named["node_id"]).select(
-        "text", "text_id", F.col("component").alias("cluster"))
+    out = sets.select("text", "text_id").join(named, sets["text_id"] == named["node_id"], "left")
+    return out.select("text", "text_id", F.coalesce(F.col("component"), F.col("text_id")).alias("cluster"))
