@@ -41,7 +41,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     hash-partitioned once and kept, so a round shuffles only labels; each
     round's labels are written once; the loop ends when no label changed.
     """
-    spark = edges.sparkSession
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     names = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node")))
     if vertices is not None:
@@ -53,8 +52,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     ids_b = numbered.select(F.col("node").alias("b"), F.col("nid").alias("nb"))
     numeric = pairs.join(ids_a, "a").join(ids_b, "b").select(F.col("na").alias("a"), F.col("nb").alias("b"))
     adj = materialize(undirected(numeric, "a", "b"), "components-edges")
-    parts = spark.conf.get("spark.sql.shuffle.partitions")
-    adj = adj.repartition(int(parts), "b").persist(StorageLevel.MEMORY_AND_DISK)
+    # As many partitions as the edge files have splits (at least the cluster's parallelism).
+    parts = max(adj.sparkSession.sparkContext.defaultParallelism, adj.rdd.getNumPartitions())
+    adj = adj.repartition(parts, "b").persist(StorageLevel.MEMORY_AND_DISK)
     labels = numbered.select(F.col("nid").alias("node_id"), F.col("nid").alias("label"))
     try:
         for _ in range(MAX_ROUNDS):
