@@ -54,14 +54,18 @@ def record_payloads(file_rows: DataFrame, as_of) -> DataFrame:
 
 
 def publish_records(spark: SparkSession, inbox_root: str, inbox: str, transport, as_of, ledger_path: str,
-                    timeout: float = 2.5) -> DataFrame:
-    """Send every record of the inbox's newest file; return the ledger (one row per record)."""
+                    timeout: float = 2.5, partitions: int | None = None) -> DataFrame:
+    """Send every record of the inbox's newest file; return the ledger (one row per record).
+
+    A file is parsed by one task, so its records are spread round-robin over
+    ``partitions`` tasks (default: the cluster's parallelism) before posting.
+    """
     files = read_objects(spark, inbox_root)
     chosen = newest_file(files, inbox).cache()
     picked = chosen.select("location").collect()
     if not picked:
         return spark.createDataFrame([], "record_no int, record_id string, payload string, status int, ok boolean")
-    payloads = record_payloads(chosen, as_of)
+    payloads = record_payloads(chosen, as_of).repartition(partitions or spark.sparkContext.defaultParallelism)
     sent = deliver(payloads, "payload", "record_no", transport, timeout=timeout, success=EVENT_SUCCESS)
     ledger = write_ledger(sent.select(*LEDGER_COLUMNS, "error"), ledger_path)
     chosen.unpersist()
