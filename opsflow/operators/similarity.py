@@ -4,8 +4,8 @@ Each distinct text becomes a set of word 3-gram shingles; ``k`` seeded
 64-bit hashes give its MinHash signature; the signature is cut into bands,
 and texts whose band values agree in any band are linked.  Instead of
 joining texts pairwise inside a band (quadratic in a popular band), every
-text is linked to its band keys and clusters are the connected components
-of that text-band graph.  Everything is native Spark expressions plus the
+text of a shared band is linked to that band's smallest text (a star), and
+clusters are the connected components of those links.  Everything is native Spark expressions plus the
 iterative component job.
 """
 
@@ -70,8 +70,10 @@ def text_clusters(texts: DataFrame, text_col: str, bands: int = BANDS, rows: int
     # A band value held by one text links nothing: keep only shared band values.
     shared = keyed.groupBy("band").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("band")
     links = materialize(keyed.join(shared, "band", "left_semi"), "text-bands")
+    # Each shared band links its texts to the band's smallest text (a star, never all pairs).
+    stars = links.groupBy("band").agg(F.min("text_id").alias("rep"))
+    edges = links.join(stars, "band").where(F.col("text_id") != F.col("rep")).select("text_id", "rep")
     # Only linked texts need the component rounds; every other text is a cluster of its own.
-    comps = connected_components(links, "text_id", "band")
-    named = comps.where(F.col("node_id").startswith("a"))
-    out = sets.select("text", "text_id").join(named, sets["text_id"] == named["node_id"], "left")
+    comps = connected_components(edges, "text_id", "rep")
+    out = sets.select("text", "text_id").join(comps, sets["text_id"] == comps["node_id"], "left")
     return out.select("text", "text_id", F.coalesce(F.col("component"), F.col("text_id")).alias("cluster"))
