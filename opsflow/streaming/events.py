@@ -14,6 +14,7 @@ a stream are written.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -59,6 +60,15 @@ def run_available(writer: DataStreamWriter, spark: SparkSession | None = None,
         raise query.exception()
 
 
+def merge_batch(path: str, rows: DataFrame, keys, order=None) -> None:
+    """Merge one micro-batch's rows into a keyed table, computing the rows once (the merge reads them twice)."""
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        merge.merge_into(rows.sparkSession, path, rows, keys, order)
+    finally:
+        rows.unpersist()
+
+
 def dedup_events(events: DataFrame, out: str, checkpoint: str, lateness: str = LATENESS,
                  state_partitions: int | None = None) -> None:
     """Emit each event id once; dedup state is kept for ``lateness`` of event time."""
@@ -94,7 +104,7 @@ def latest_alerts(events: DataFrame, tickets: DataFrame, state_path: str, checkp
     def upsert(batch: DataFrame, _epoch: int) -> None:
         newest = first_per_key(batch, ["node_identifier"], order)
         with_ticket = newest.join(lookup, newest["node_identifier"] == lookup["_key"], "left").drop("_key")
-        merge.merge_into(batch.sparkSession, state_path, with_ticket, ["node_identifier"], order)
+        merge_batch(state_path, with_ticket, ["node_identifier"], order)
 
     run_available(alerts.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint),
                   events.sparkSession, state_partitions)
@@ -113,7 +123,7 @@ def hourly_counts(events: DataFrame, state_path: str, checkpoint: str, lateness:
                            "events")
 
     def upsert(batch: DataFrame, _epoch: int) -> None:
-        merge.merge_into(batch.sparkSession, state_path, batch, ["index_name", "window_start"])
+        merge_batch(state_path, batch, ["index_name", "window_start"])
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint),
                   events.sparkSession, state_partitions)
@@ -142,6 +152,6 @@ def consume_inbox(spark: SparkSession, inbox_root: str, out: str, checkpoint: st
             F.regexp_extract(F.col("path"), r"^exports/([^/]+)/", 1).alias("inbox"),
             F.coalesce(F.col("records"), F.lit(0).cast("long")).alias("records"),
         )
-        merge.merge_into(batch.sparkSession, out, result, ["path"])
+        merge_batch(out, result, ["path"])
 
     run_available(files.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
