@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from opsflow.functions.envelope import event_envelope
 from opsflow.functions.times import RUN_TIME_TEXT
-from opsflow.sinks.files import write_csv, write_delimited, write_parquet
+from opsflow.sinks.files import snapshot_table, write_delimited
 from opsflow.session import materialize, run_dir
 from opsflow.sources.delimited import delimited_records, read_delimited
 from opsflow.sources.inbox import RECORD_COLUMNS, data_files, inbox_records, inbox_status as status_of, latest_files
@@ -96,8 +96,8 @@ def snapshot_inventory(spark: SparkSession, root: str) -> DataFrame:
     """The configuration-item table copied whole to a Parquet snapshot (read back) and a CSV copy."""
     items = Tables(spark, root).config_items
     out = run_dir(spark, "snapshot_inventory")
-    write_parquet(items, f"{out}/snapshot")
-    write_csv(items, f"{out}/csv")
+    snapshot_table(items, f"{out}/snapshot", "parquet")
+    snapshot_table(items, f"{out}/csv", "csv")
     return spark.read.parquet(f"{out}/snapshot")
 
 
