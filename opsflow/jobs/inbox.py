@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from opsflow.functions.envelope import event_envelope
 from opsflow.functions.times import RUN_TIME_TEXT
 from opsflow.sinks.files import snapshot_table, write_delimited
-from opsflow.session import materialize, run_dir
+from opsflow.session import run_dir
 from opsflow.sources.delimited import delimited_records, read_delimited
 from opsflow.sources.inbox import RECORD_COLUMNS, data_files, inbox_records, inbox_status as status_of, latest_files
 from opsflow.sources.tables import Tables
@@ -24,23 +24,23 @@ def read_inbox_records(spark: SparkSession, root: str) -> DataFrame:
 def inbox_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per data file: records, records without an id, repeated ids, and records of the wrong width.
 
-    Records without an id are written to a quarantine table (with path and
-    record number) and the others to a clean table, in one pass over the
-    parsed records which are checkpointed first.
+    The parsed records are written once, partitioned by outcome: records
+    without an id under ``table=quarantine`` (with path and record number),
+    the others under ``table=clean``; the counts are then read from that
+    written table.
     """
     files = data_files(Tables(spark, root).inbox_files)
     records = inbox_records(files).withColumn(
         "wrong_width", F.size("fields") != F.size("header")).drop("header", "fields")
     out = run_dir(spark, "inbox_quality")
-    records = materialize(records, "inbox-records")
-    records.where(F.col("sys_id") == F.lit("")).select("path", "record_no", *RECORD_COLUMNS).write.parquet(
-        f"{out}/quarantine")
-    records.where(F.col("sys_id") != F.lit("")).select("path", "record_no", *RECORD_COLUMNS).write.parquet(
-        f"{out}/clean")
+    table = F.when(F.col("sys_id") == F.lit(""), F.lit("quarantine")).otherwise(F.lit("clean"))
+    records.select("path", "record_no", *RECORD_COLUMNS, "wrong_width", table.alias("table")).write.partitionBy(
+        "table").parquet(out)
+    written = spark.read.parquet(out)
     id_ = F.when(F.col("sys_id") != F.lit(""), F.col("sys_id"))
-    per_file = records.groupBy("path").agg(
+    per_file = written.groupBy("path").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("sys_id") == F.lit(""), F.lit(1))).alias("missing_id"),
+        F.count(F.when(F.col("table") == F.lit("quarantine"), F.lit(1))).alias("missing_id"),
         (F.count(id_) - F.count_distinct(id_)).alias("repeated"),
         F.count(F.when(F.col("wrong_width"), F.lit(1))).alias("wrong_width"),
     )
