@@ -46,11 +46,16 @@ def test_restart_neither_repeats_nor_loses(spark, scratch_dir, root):
     stream_ops.dedup_events(stream(), f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
     stream_ops.latest_alerts(stream(), spark.read.parquet(f"{root}/tickets.parquet"), f"{scratch_dir}/state",
                              f"{scratch_dir}/ckpt2")
+    stream_ops.hourly_counts(stream(), f"{scratch_dir}/counts", f"{scratch_dir}/ckpt3")
     for i, chunk in enumerate(chunks[2:], start=2):
         pq.write_table(chunk, f"{land}/alert_events-{i}.parquet")
     stream_ops.dedup_events(stream(), f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
     stream_ops.latest_alerts(stream(), spark.read.parquet(f"{root}/tickets.parquet"), f"{scratch_dir}/state",
                              f"{scratch_dir}/ckpt2")
+    stream_ops.hourly_counts(stream(), f"{scratch_dir}/counts", f"{scratch_dir}/ckpt3")
+    assert_same(merge.read_table(spark, f"{scratch_dir}/counts").select("index_name", "window_start", "window_end",
+                                                                        "events"),
+                events.ALERT_COUNTS_HOURLY_SQL, root)
     assert_same(spark.read.parquet(f"{scratch_dir}/out"), streams.DEDUP_EVENTS_STREAM_SQL, root)
     assert_same(merge.read_table(spark, f"{scratch_dir}/state").select("node_identifier", "event_id", "ts", "dv_number"),
                 streams.LATEST_ALERTS_STREAM_SQL, root)
