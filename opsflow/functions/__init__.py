@@ -1,0 +1 @@
+"""Column expressions: ranks, tiers, alert identities, host keys, times, envelopes and address checks."""

@@ -1,0 +1 @@
+"""End-to-end pipelines: curation, enrichment, extracts, exports, compliance and publishing."""
