@@ -1,3 +1,5 @@
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -20,8 +22,8 @@ def test_matches_sql(spark, job, sql, root):
     assert_same(job(spark, root), sql, root)
 
 
-def _landing(root, folder, parts):
-    """Split the event table in arrival order into ``parts`` files; returns their paths (not yet placed)."""
+def _arrival_chunks(root, parts):
+    """The event table split in arrival order into ``parts`` Arrow tables, to be placed one by one."""
     table = pq.read_table(f"{root}/alert_events.parquet")
     table = table.sort_by([("indexed_at", "ascending")])
     n = table.num_rows
@@ -31,9 +33,8 @@ def _landing(root, folder, parts):
 
 @pytest.mark.parametrize("root", [ODD], ids=["odd"])
 def test_restart_neither_repeats_nor_loses(spark, scratch_dir, root):
-    chunks = _landing(root, scratch_dir, 4)
+    chunks = _arrival_chunks(root, 4)
     land = f"{scratch_dir}/landing"
-    import os
     os.makedirs(land)
     for i, chunk in enumerate(chunks[:2]):
         pq.write_table(chunk, f"{land}/alert_events-{i}.parquet")
