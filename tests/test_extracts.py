@@ -80,3 +80,20 @@ def test_keep_duplicates_gives_one_row_per_matching_column(spark):
         AND created_at < TIMESTAMPTZ '2025-06-30 12:00:00+00') + count(*) FILTER (WHERE updated_at >= TIMESTAMPTZ
         '2025-06-23 00:00:00+00' AND updated_at < TIMESTAMPTZ '2025-06-30 12:00:00+00') FROM config_items""")[0][0]
     assert len(rows) == both
+
+
+def test_monday_run_with_replay_starts_seven_days_back(spark, scratch_dir):
+    from opsflow.plans import extracts as plan
+    from opsflow.sources.tables import Tables
+
+    tables = Tables(spark, SF_SMALL)
+    source = plan.Source("itsm|config_items", initial_checkpoint=dt.datetime(2025, 6, 29))
+    log = plan.run_extracts(spark, [source], lambda k: tables.get(k.split("|")[1]), scratch_dir + "/state",
+                            scratch_dir + "/out", dt.datetime(2025, 6, 30, 12), replay=replay_start)
+    row = log.collect()[0]
+    assert row.status == "succeeded"
+    assert row.data_from.replace(tzinfo=None) == dt.datetime(2025, 6, 23)
+    want = sql_rows(SF_SMALL, """SELECT count(*) FROM config_items WHERE
+        (created_at >= TIMESTAMPTZ '2025-06-23 00:00:00+00' AND created_at < TIMESTAMPTZ '2025-06-30 12:00:00+00')
+        OR (updated_at >= TIMESTAMPTZ '2025-06-23 00:00:00+00' AND updated_at < TIMESTAMPTZ '2025-06-30 12:00:00+00')""")
+    assert row.row_count == want[0][0]
