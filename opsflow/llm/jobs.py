@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsflow.llm import byte_bpe, chat_format, host_trust, mixing, quality, token_blocks
+from opsflow.llm import byte_bpe, chat_format, host_trust, line_repeats, mixing, near_duplicates, quality, token_blocks, vector_search
 from opsflow.session import materialize, run_dir
 from opsflow.sources.tables import read_table
 
@@ -75,6 +75,22 @@ def judge_documents(spark: SparkSession, root: str) -> DataFrame:
     return quality.judge_quality(read_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 
+def classify_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near-duplicates of every document, named after its smallest doc_id."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, root, "documents"))
+
+
+def drop_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line of the corpus: doc_id, n_lines, n_dropped, text."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return line_repeats.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", "text")
+
+
+def search_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every vector whose id is divisible by 50."""
+    return vector_search.nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
 CONVERSATION_DIGESTS = ("conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
                         "formatted_chars long")
 

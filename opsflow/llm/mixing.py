@@ -52,8 +52,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_rep
     """How many words a mix of all sources takes from each document of ``docs`` (doc_id, source, text).
 
     Sources in code point order, null last, weigh ``weights`` in turn and share the size of all documents.
-    Returns doc_id, source, size (words), source_size, target (of the source) and taken: whole readings of the
-    document, and the part of it that the draw takes. The taken words of a source are its target to the word.
+    Returns doc_id, source, text_hash, size (words), source_size, target (of the source) and taken: whole readings
+    of the document, and the part of it that the draw takes. The taken words of a source are its target to the word.
     Reruns agree. Null and empty texts have size 0 and are never taken. Rows with equal doc_id and text share a
     key and are taken one after the other. Other columns are ignored.
     """
@@ -61,7 +61,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_rep
     uniform = (F.xxhash64(F.lit(seed), "doc_id", "text").bitwiseAND((1 << 52) - 1) + 0.5) / float(1 << 52)
     sized = materialize(
         docs.select("doc_id", "source", "text", size.alias("size"), uniform.alias("uniform")).select(
-            "doc_id", "source", "size", "uniform",
+            "doc_id", "source", F.xxhash64("text").alias("text_hash"), "size",
             (-F.log("uniform") / quality_weight(F.col("text"), F.col("size"))).alias("key")), "mixing-sizes")
     # A key's range: how much of the exponential distribution with the smallest weight lies below it.
     ranged = sized.withColumn("range", F.least(
@@ -89,9 +89,27 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_rep
     at_edge = F.col("range") == F.col("edge")
     in_order = Window.partitionBy("source").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     drawn = F.col("draw") - F.col("edge_below") - F.coalesce(F.sum("size").over(in_order), F.lit(0))
-    columns = ["doc_id", "source", "size", "source_size", "target"]
+    columns = ["doc_id", "source", "text_hash", "size", "source_size", "target"]
     last = placed.where(at_edge).select(
         *columns, "repeats", F.greatest(F.lit(0), F.least(F.col("size"), drawn)).alias("part"))
     rest = placed.where(~F.coalesce(at_edge, F.lit(False))).select(
         *columns, "repeats", F.when(F.col("range") < F.col("edge"), F.col("size")).otherwise(0).alias("part"))
     return last.unionByName(rest).select(*columns, (F.col("repeats") * F.col("size") + F.col("part")).cast("long").alias("taken"))
+
+
+def draw_mix(docs: DataFrame, **options) -> DataFrame:
+    """The mix that ``mix_sources`` plans, as rows of ``docs``: one for each reading of a document.
+
+    All columns stay. The document at the edge of a source's budget is cut after its last word within it.
+    Documents that the mix doesn't take are left out. Rows equal in doc_id, source and text are taken alike.
+    """
+    by_row = F.struct("doc_id", "source", "text_hash")
+    taken = mix_sources(docs, **options).where("taken > 0").groupBy(by_row.alias("of")).agg(
+        F.max("size").alias("size_of"), F.max("taken").alias("taken_of"))
+    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), 0)
+    left = (F.col("taken_of") % F.col("size_of")).cast("int")
+    beginning = F.array_join(F.slice(words, 1, F.greatest(left, F.lit(1))), "")
+    readings = F.concat(F.array_repeat("text", F.floor(F.col("taken_of") / F.col("size_of")).cast("int")),
+                        F.when(left > 0, F.array(beginning)).otherwise(F.array().cast("array<string>")))
+    joined = docs.withColumn("of", F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))).join(taken, "of")
+    return joined.withColumn("text", F.explode(readings)).select(*(F.col(f"`{c}`") for c in docs.columns))
