@@ -1,25 +1,18 @@
 """Graph operators on edge DataFrames: connected components and reachability with hop counts.
 
-Both are iterative DataFrame plans: every round is a join and an
-aggregation over the whole edge set, and each round's result is written
-once as a table in the shared folder, which cuts the lineage (a lost
-executor recomputes one round, not all of them), and the loop stops when a round changes nothing.  The driver
-only sees one number per round.  Hot vertices (a parent with a huge number
-of children) are handled by partial aggregation and adaptive skew joins.
+Both are loops of DataFrame joins and aggregations that end by themselves, when nothing is left to do. Every
+round's result is written once as a table in the shared folder, which cuts the lineage: a lost executor costs
+one round. Tables that are joined on a vertex with very many edges are read from such files, so both sides of
+the join come from a shuffle and Spark can split the hot vertex over several tasks.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsflow.session import materialize, run_dir
 
-# Rounds after which an unfinished loop is an error rather than a silently
-# partial answer.  Min-label propagation needs about the graph's diameter.
-MAX_ROUNDS = 200
-
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Both directions of every edge, distinct, without self loops or NULL ends."""
@@ -33,50 +26,35 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          vertices: DataFrame | None = None) -> DataFrame:
     """``(node_id, component)``: the smallest node id reachable from each node.
 
-    Node ids are first numbered in their sort order (a distributed sort, so
-    the smallest number is the smallest id), which makes every later join
-    and aggregation work on 64-bit keys.  Then min-label propagation with
-    label jumping: each round a node takes the smallest label among itself
-    and its neighbours, then the label of its label.  The adjacency is
-    hash-partitioned once and kept, so a round shuffles only labels; each
-    round's labels are written once; the loop ends when no label changed.
+    The graph is contracted round by round: every vertex moves to the one in its neighbourhood, itself included,
+    whose hash of the round is smallest, and edges are drawn anew between the places moved to. About half of the
+    vertices vanish each time, however long the paths are. Once no edge is left, the moves are followed from the
+    last round back to the first.
     """
-    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    names = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node")))
-    if vertices is not None:
-        names = names.unionByName(vertices.select(F.col(vertices.columns[0]).alias("node")))
-    numbered = materialize(
-        names.where(F.col("node").isNotNull()).distinct().orderBy("node")
-        .withColumn("nid", F.monotonically_increasing_id()), "components-ids")
-    ids_a = numbered.select(F.col("node").alias("a"), F.col("nid").alias("na"))
-    ids_b = numbered.select(F.col("node").alias("b"), F.col("nid").alias("nb"))
-    numeric = pairs.join(ids_a, "a").join(ids_b, "b").select(F.col("na").alias("a"), F.col("nb").alias("b"))
-    adj = materialize(undirected(numeric, "a", "b"), "components-edges")
-    # As many partitions as the edge files have splits (at least the cluster's parallelism).
-    parts = max(adj.sparkSession.sparkContext.defaultParallelism, adj.rdd.getNumPartitions())
-    adj = adj.repartition(parts, "b").persist(StorageLevel.MEMORY_AND_DISK)
-    labels = numbered.select(F.col("nid").alias("node_id"), F.col("nid").alias("label"))
-    try:
-        for _ in range(MAX_ROUNDS):
-            offers = adj.join(labels, adj["b"] == labels["node_id"]).select(
-                F.col("a").alias("node_id"), "label", F.lit(None).cast("long").alias("old"))
-            own = labels.select("node_id", "label", F.col("label").alias("old"))
-            best = offers.unionByName(own).groupBy("node_id").agg(
-                F.min("label").alias("label"), F.max("old").alias("old"))
-            hop = best.select(F.col("node_id").alias("_via"), F.col("label").alias("_jump"))
-            jumped = best.join(hop, best["label"] == hop["_via"], "left").select(
-                "node_id", F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label"), "old")
-            written = materialize(jumped, "components-labels")
-            changed = written.where(F.col("label") != F.col("old")).limit(1).count()
-            labels = written.select("node_id", "label")
-            if changed == 0:
-                node_names = numbered.select(F.col("nid").alias("node_id"), F.col("node").alias("_node"))
-                comp_names = numbered.select(F.col("nid").alias("label"), F.col("node").alias("component"))
-                return labels.join(node_names, "node_id").join(comp_names, "label").select(
-                    F.col("_node").alias("node_id"), "component")
-    finally:
-        adj.unpersist()
-    raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
+    left = materialize(undirected(edges, src, dst), "components-edges")
+    moves = []
+    while True:
+        order = [F.struct(F.xxhash64(F.lit(len(moves)), end).alias("rank"), F.col(end).alias("to")) for end in ("a", "b")]
+        moves.append(materialize(
+            left.groupBy("a").agg(F.min(order[1]).alias("best")).select(
+                F.col("a").alias("node"), F.least("best", order[0])["to"].alias("root")), "components-moves"))
+        from_, to = (moves[-1].select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")) for end in ("a", "b"))
+        drawn = left.join(from_, "a").join(to, "b").select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))
+        left = materialize(drawn.where("a != b").distinct(), "components-edges")
+        if left.isEmpty():
+            break
+    roots = moves.pop()
+    while moves:
+        last = roots.select(F.col("node").alias("root"), F.col("root").alias("end"))
+        roots = materialize(moves.pop().join(last, "root", "left").select(
+            "node", F.coalesce("end", "root").alias("root")), "components-roots")
+    smallest = materialize(roots.groupBy("root").agg(F.min("node").alias("component")), "components-names")
+    found = roots.join(smallest, "root").select(F.col("node").alias("node_id"), "component")
+    if vertices is None:
+        vertices = edges.select(F.col(src).alias("node_id")).unionByName(edges.select(F.col(dst).alias("node_id")))
+    single = vertices.select(F.col(vertices.columns[0]).alias("node_id")).where("node_id IS NOT NULL").distinct().join(
+        found.select("node_id"), "node_id", "left_anti")
+    return found.unionByName(single.select("node_id", F.col("node_id").alias("component")))
 
 
 def component_sizes(components: DataFrame) -> DataFrame:
@@ -101,11 +79,11 @@ def reachable(starts: DataFrame, edges: DataFrame, src: str = "src", dst: str =
     first = s.join(e, s["start"] == e["_from"]).select("start", F.col("_to").alias("node")).distinct()
     first.write.parquet(f"{table}/hops=1")
     frontier = spark.read.parquet(f"{table}/hops=1")
-    for hop in range(2, MAX_ROUNDS + 2):
-        if frontier.isEmpty():
-            return spark.read.parquet(table).select("start", "node", F.col("hops").cast("int").alias("hops"))
+    hop = 1
+    while not frontier.isEmpty():
+        hop += 1
         seen = spark.read.parquet(table).select("start", "node")
         step = frontier.join(e, frontier["node"] == e["_from"]).select("start", F.col("_to").alias("node")).distinct()
         step.join(seen, ["start", "node"], "left_anti").write.parquet(f"{table}/hops={hop}")
         frontier = spark.read.parquet(f"{table}/hops={hop}")
-    raise RuntimeError(f"reachability did not finish in {MAX_ROUNDS} rounds")
+    return spark.read.parquet(table).select("start", "node", F.col("hops").cast("int").alias("hops"))
