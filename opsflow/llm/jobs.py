@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsflow.llm import byte_bpe, chat_format, host_trust, line_repeats, mixing, near_duplicates, quality, token_blocks, vector_search
+from opsflow.llm import byte_bpe, chat_format, host_trust, line_repeats, mixing, near_duplicates, quality, repeated_passages, token_blocks, vector_search
 from opsflow.session import materialize, run_dir
 from opsflow.sources.tables import read_table
 
@@ -86,6 +86,15 @@ def drop_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     return line_repeats.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", "text")
 
 
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages of 100 bytes or more that start earlier in the corpus too.
+
+    Returns doc_id, n_bytes, n_removed, n_spans and kept_sha256 (of the remaining bytes).
+    """
+    return repeated_passages.remove_repeated_passages(read_table(spark, root, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def search_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors of every vector whose id is divisible by 50."""
     return vector_search.nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
