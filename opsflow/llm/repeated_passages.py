@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from opsflow.llm.near_duplicates import mix
 from opsflow.llm.words import byte_slices
+from opsflow.session import materialize
 
 LENGTH, ANCHOR = 100, 32
 #: Bytes around anchors that are compared at once, unless a single anchor has more.
-COMPARED = 4 << 20
+COMPARED = 1 << 20
 #: A place packs a hash of the text, the first start and the number of starts, so that it sorts by them.
 TIE_BITS, START_BITS, COUNT_BITS = 20, 32, 8
 _CODEC = pa.Codec("zstd", compression_level=1)
@@ -64,12 +65,15 @@ def equal_strings(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
     Strings that reach over the end are cut there.
     """
     n = len(data)
-    rank, width = data.astype(np.int64) + 1, 1
+    rank, width = np.zeros(n, np.uint64), 8
+    for k in range(min(width, n)):
+        rank[:n - k] |= data[k:].astype(np.uint64) << np.uint64(56 - 8 * k)
+    rank = np.unique(rank, return_inverse=True)[1] + 1
     while width < length:  # order of all suffixes by their first bytes, twice as many each time
-        packed = rank * (n + 258)
+        packed = rank * (n + 1)
         packed[:-width] += rank[width:]
         rank, width = np.unique(packed, return_inverse=True)[1] + 1, 2 * width
-    suffixes = np.argsort(rank, kind="stable")
+    suffixes = np.argsort(rank)
     place = np.empty(n + 1, np.int64)
     place[suffixes] = np.arange(n)
     place[n] = n
@@ -78,7 +82,8 @@ def equal_strings(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
     following = place[suffixes + 1]
     split = np.ones(n + 1, bool)
     split[1:n] = data[suffixes[1:]] != data[suffixes[:-1]]
-    open_ = np.flatnonzero(~split)
+    ordered = rank[suffixes]  # neighbours that sorting left equal share more than enough
+    open_ = np.flatnonzero(~split[:n] & np.concatenate([[False], ordered[1:] != ordered[:-1]]))
     for _ in range(length - 1):
         interval = np.cumsum(split)
         apart = interval[following[open_]] != interval[following[open_ - 1]]
@@ -205,7 +210,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = batch.column("size").to_pylist()
         texts = [_CODEC.decompress(t, n, asbytes=True) for t, n in zip(batch.column("text").to_pylist(), sizes, strict=True)]
-        found = [cut(t, p or []) for t, p in zip(texts, batch.column("places").to_pylist(), strict=True)]
+        found = [(b"", 1) if copy and len(t) >= LENGTH else cut(t, p or []) for t, p, copy in zip(
+            texts, batch.column("places").to_pylist(), batch.column("copy").to_pylist(), strict=True)]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc"), pa.array(sizes, pa.int64()), pa.array([n for _, n in found], pa.int64()), pa.array([k for k, _ in found], pa.binary())],
             ["doc", "n_bytes", "n_spans", "kept"])
@@ -223,16 +229,22 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(smallest)).alias("doc"),
                         F.pmod(F.xxhash64(text), F.lit(1 << TIE_BITS)).alias("tie"), text.cast("binary").alias("text"))
+    # Whole copies of an earlier text go without being compared, and don't make their anchors shared ones: the
+    # places of an anchor are the same in all copies.
+    hashes = texts.select("doc", "tie", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    originals = hashes.groupBy("a", "b").agg(F.min("doc").alias("first"))
+    copies = materialize(hashes.join(originals, ["a", "b"]).where("doc != first").select("doc", "tie").distinct(), "text-copies")
     runs = texts.mapInArrow(_runs, "anchor long, doc long, place long")
-    shared = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    shared = runs.groupBy("anchor").agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low != high").select("anchor")
     tie = F.shiftright("place", START_BITS + COUNT_BITS).alias("tie")
-    by_text = runs.join(shared, "anchor").groupBy("doc", tie).agg(F.collect_set(F.struct("anchor", "place")).alias("runs"))
+    by_text = runs.join(shared, "anchor").groupBy("doc", tie).agg(F.collect_set(F.struct("anchor", "place")).alias("runs")).join(
+        copies, ["doc", "tie"], "left_anti")
     squeezed = texts.mapInArrow(_squeeze, "doc long, tie long, size long, text binary")
-    slices = squeezed.dropDuplicates(["doc", "tie"]).join(by_text, ["doc", "tie"]).select("doc", "size", "text", "runs").mapInArrow(
+    slices = squeezed.join(by_text, ["doc", "tie"]).dropDuplicates(["doc", "tie"]).select("doc", "size", "text", "runs").mapInArrow(
         _slices, "anchor long, doc long, place long, text binary")
     later = slices.repartition("anchor").sortWithinPartitions("anchor", "text", "doc", "place").mapInArrow(_later, "doc long, place long")
     places = later.groupBy("doc", tie).agg(F.collect_list("place").alias("places"))
-    left = squeezed.join(places, ["doc", "tie"], "left").select("doc", "size", "text", "places").mapInArrow(
-        _cut, "doc long, n_bytes long, n_spans long, kept binary")
+    left = (squeezed.join(places, ["doc", "tie"], "left").join(copies.withColumn("copy", F.lit(True)), ["doc", "tie"], "left")
+            .select("doc", "size", "text", "places", "copy").mapInArrow(_cut, "doc long, n_bytes long, n_spans long, kept binary"))
     return left.select(F.when(F.col("doc") != smallest, F.col("doc")).alias("doc_id"), "n_bytes",
                        (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"), "n_spans", "kept")
