@@ -28,7 +28,7 @@ LENGTH, ANCHOR = 100, 32
 COMPARED = 1 << 20
 #: A place packs a hash of the text, the first start and the number of starts, so that it sorts by them.
 TIE_BITS, START_BITS, COUNT_BITS = 20, 32, 8
-_CODEC = pa.Codec("zstd", compression_level=1)
+_CODEC = pa.Codec("zstd", compression_level=3)
 
 
 def anchored_runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -56,7 +56,7 @@ def anchored_runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...
     first = np.flatnonzero(new)
     count = np.diff(np.append(first, n))
     first, count = first[inside[first]], count[inside[first]]
-    return text[first], first - bounds[text[first]], count, hashed[anchor[first]].view(np.int64)
+    return text[first], first - bounds[text[first]], count, (hashed[anchor[first]] >> np.uint64(16)).view(np.int64)
 
 
 def equal_strings(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
@@ -239,7 +239,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     tie = F.shiftright("place", START_BITS + COUNT_BITS).alias("tie")
     by_text = runs.join(shared, "anchor").groupBy("doc", tie).agg(F.collect_set(F.struct("anchor", "place")).alias("runs")).join(
         copies, ["doc", "tie"], "left_anti")
-    squeezed = texts.mapInArrow(_squeeze, "doc long, tie long, size long, text binary")
+    # Both joins need the texts dealt by document; with the same conditions, Spark deals them once.
+    squeezed = texts.mapInArrow(_squeeze, "doc long, tie long, size long, text binary").where("doc IS NOT NULL AND tie IS NOT NULL")
     slices = squeezed.join(by_text, ["doc", "tie"]).dropDuplicates(["doc", "tie"]).select("doc", "size", "text", "runs").mapInArrow(
         _slices, "anchor long, doc long, place long, text binary")
     later = slices.repartition("anchor").sortWithinPartitions("anchor", "text", "doc", "place").mapInArrow(_later, "doc long, place long")
