@@ -6,9 +6,9 @@ documents are hit by equal darts. Each dart belongs to one coordinate of the sig
 dart. Two documents agree in a coordinate with the probability of their weighted Jaccard similarity, and the
 number of darts depends on the length of the signature, not on that times the number of elements.
 
-Documents that agree in a whole band of coordinates are compared exactly. A band's group is never expanded into
-pairs: all members are compared with one pivot. Those similar to it are linked; the others form the next group,
-with the linked ones that could still be similar to one of them, as distances obey the triangle inequality.
+Documents that agree in a whole band of coordinates are compared exactly. A large group is never expanded into
+pairs: its members are compared with a few pivots, which joins those of one class. Only members outside the main
+class of their group are compared further, in the end with every member of another class, so no link is lost.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsflow.llm.words import byte_slices, owners, split_words
@@ -31,6 +31,8 @@ SIMILARITY = 0.8
 #: Bands of five coordinates: of two documents of similarity 0.8, all but 1 in 20,000 share a band.
 BANDS, BAND_ROWS = 25, 5
 COORDINATES = BANDS * BAND_ROWS
+#: A larger group of a band is not compared pair by pair, but with so many pivots first.
+SMALL_GROUP, PIVOTS = 24, 4
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -142,33 +144,44 @@ def _compared(pairs: DataFrame, items: DataFrame) -> DataFrame:
     return pairs.join(left, "node").join(right, "pivot").select("node", "pivot", (1 - shared / both).alias("distance"))
 
 
+def _links(pairs: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs`` (node, pivot) that are similar, each once."""
+    once = pairs.select(F.least("node", "pivot").alias("node"), F.greatest("node", "pivot").alias("pivot")).where("node != pivot").distinct()
+    return materialize(_compared(once, items).where(F.col("distance") <= 1 - similarity + 1e-9).select("node", "pivot"), "near-links")
+
+
+def _first_members(groups: DataFrame, n: int, seed: int) -> DataFrame:
+    """Members (key, pivot) of each group with the ``n`` smallest hashes, mostly the same in all groups of a class."""
+    order = Window.partitionBy("key").orderBy(F.xxhash64(F.lit(seed), "node"), "node")
+    return groups.withColumn("place", F.row_number().over(order)).where(F.col("place") <= n).select("key", F.col("node").alias("pivot"))
+
+
 def similar_links(groups: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links (node, pivot) that join all similar members of each group (key, node).
+    """Links (node, pivot) whose chains join all similar members of each group (key, node).
 
-    ``items`` has the elements of each node. Two similar members are linked, or both are linked to others that
-    are. Every pass removes at least the pivot from a group; the passes end when all members of every group are
-    similar to its last pivot.
+    ``items`` has the elements of each node. Small groups are compared pair by pair, the members of large ones with
+    a few pivots. That leaves most members of a large class joined. Those outside the main class of their group are
+    compared with more pivots, and the few then left with every member of another class.
     """
-    reach = 1 - similarity
-    groups = groups.withColumn("rest", F.lit(True))
-    found = []
-    while True:
-        pivots = groups.groupBy("key").agg(F.min(F.when(F.col("rest"), F.col("node"))).alias("pivot"), F.count("*").alias("n"))
-        placed = groups.join(pivots.where("n > 1"), "key").select("key", "node", "pivot")
-        distances = materialize(_compared(placed.where("node != pivot").select("node", "pivot").distinct(), items), "near-distances")
-        found.append(distances.where(F.col("distance") <= reach + 1e-9).select("node", "pivot"))
-        measured = placed.join(distances, ["node", "pivot"])
-        unlike = F.col("distance") > reach + 1e-9
-        nearest = measured.where(unlike).groupBy("key").agg(F.min("distance").alias("nearest"))
-        groups = materialize(
-            measured.join(nearest, "key").where(F.col("distance") >= F.col("nearest") - reach - 1e-9)
-            .select("key", "node", unlike.alias("rest")), "near-groups")
-        if groups.isEmpty():
-            break
-    links = found[0]
-    for more in found[1:]:
-        links = links.unionByName(more)
-    return links.distinct()
+    sizes = groups.groupBy("key").agg(F.count("*").alias("n"))
+    sized = materialize(groups.join(sizes, "key"), "near-groups")
+    small, large = sized.where(F.col("n") <= SMALL_GROUP).select("key", "node"), sized.where(F.col("n") > SMALL_GROUP).select("key", "node")
+    pairs = small.join(small.select("key", F.col("node").alias("pivot")), "key").where("node < pivot").unionByName(
+        large.join(_first_members(large, PIVOTS, 1), "key")).select("node", "pivot")
+    links = _links(pairs, items, similarity)
+    if large.isEmpty():
+        return links
+    for pivots in (4 * PIVOTS, None):
+        classes = connected_components(links, "node", "pivot").withColumnRenamed("node_id", "node")
+        placed = materialize(large.join(classes, "node", "left").select("key", "node", F.coalesce("component", "node").alias("class")), "near-groups")
+        main = placed.groupBy("key", "class").agg(F.count("*").alias("n")).groupBy("key").agg(F.max_by("class", "n").alias("main"))
+        outside = placed.join(main, "key").where("class != main").select("key", "node", "class")
+        others = placed.select("key", F.col("node").alias("pivot"), F.col("class").alias("other"))
+        if pivots:
+            others = others.join(_first_members(placed, pivots, 2), ["key", "pivot"])
+        crossing = outside.join(others, "key").where(F.col("class") != F.col("other"))
+        links = links.unionByName(_links(crossing.select("node", "pivot"), items, similarity))
+    return links
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 
+from opsflow.llm import near_duplicates
 from opsflow.llm.near_duplicates import COORDINATES, keep_one_of_each, near_duplicate_classes, signatures
 
 
@@ -46,6 +47,15 @@ def test_classes_equal_all_pairs(spark):
     assert {r.doc_id: r.class_id for r in near_duplicate_classes(table).collect()} == classes(texts)
 
 
+def test_large_groups(spark, monkeypatch):
+    """Groups count as large from three members, so all passes have work."""
+    monkeypatch.setattr(near_duplicates, "SMALL_GROUP", 2)
+    monkeypatch.setattr(near_duplicates, "PIVOTS", 1)
+    texts = corpus(5)
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicate_classes(table).collect()} == classes(texts)
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(0)
     items = rng.integers(0, 2**63, 900).astype(np.uint64)
