@@ -109,9 +109,9 @@ WIDEN_EVENT_ATTRS_SQL = "SELECT event_id, ts, " + ", ".join(
 
 def late_events(spark: SparkSession, root: str) -> DataFrame:
     """Distinct events indexed more than one hour after they happened."""
-    events = one_row_per_id(_events(spark, root).select("event_id", "index_name", "ts", "indexed_at"), "event_id")
     micros = F.unix_micros("indexed_at") - F.unix_micros("ts")
-    return events.where(micros > F.lit(3_600_000_000)).select(
+    late = _events(spark, root).select("event_id", "index_name", "ts", "indexed_at").where(micros > F.lit(3_600_000_000))
+    return one_row_per_id(late, "event_id").select(
         "event_id", "index_name", "ts", "indexed_at",
         F.floor(micros / F.lit(1_000_000)).cast("long").alias("delay_seconds"))
 

@@ -155,7 +155,7 @@ def restart_extracts(spark: SparkSession, root: str) -> DataFrame:
     plan.extract_source(spark, source, resolve, state, f"{out}/batches", MIDNIGHT_RUN)
     plan.run_extracts(spark, [source], resolve, f"{out}/state", f"{out}/batches", AS_OF)
     written = read_delimited(spark, f"{out}/batches/config_items/*", sep="|")
-    return written.select("item_id", "batch_id").distinct()
+    return written.select("item_id", "batch_id")
 
 
 RESTART_EXTRACTS_SQL = """

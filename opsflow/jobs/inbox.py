@@ -34,9 +34,9 @@ def inbox_quality(spark: SparkSession, root: str) -> DataFrame:
         "wrong_width", F.size("fields") != F.size("header")).drop("header", "fields")
     out = run_dir(spark, "inbox_quality")
     table = F.when(F.col("sys_id") == F.lit(""), F.lit("quarantine")).otherwise(F.lit("clean"))
-    records.select("path", "record_no", *RECORD_COLUMNS, "wrong_width", table.alias("table")).write.partitionBy(
-        "table").parquet(out)
-    written = spark.read.parquet(out)
+    sorted_out = records.select("path", "record_no", *RECORD_COLUMNS, "wrong_width", table.alias("table"))
+    sorted_out.write.partitionBy("table").parquet(out)
+    written = spark.read.schema(sorted_out.schema).parquet(out)
     id_ = F.when(F.col("sys_id") != F.lit(""), F.col("sys_id"))
     per_file = written.groupBy("path").agg(
         F.count(F.lit(1)).alias("records"),

@@ -67,7 +67,7 @@ def hosts_without_output(output: DataFrame) -> DataFrame:
 
 def run_collection(output: DataFrame, day: dt.date, current_path: str, history_path: str) -> DataFrame:
     """Write a day's collection as the current output and as that day's history copy."""
-    write_with_history(collect_compliance(output, day), current_path, history_path)
+    write_with_history(collect_compliance(output, day), current_path, history_path, day)
     return output.sparkSession.read.parquet(current_path)
 
 

@@ -35,6 +35,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def move_into(spark: SparkSession, path: str, folder: str) -> str:
     """Move one file into ``folder`` (created if needed), keeping its name; returns the new path."""
     fs, src = _fs(spark, path)

@@ -8,22 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest number of distinct attribute keys turned into columns at once.
-MAX_WIDE_KEYS = 1000
-
 
 def widen_attrs(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
-    """One column per requested key holding ``column[key]`` exactly as stored (NULL when absent)."""
-    return df.withColumns({k: F.try_element_at(F.col(column), F.lit(k)) for k in keys})
+    """One column per requested key holding ``column[key]`` exactly as stored (NULL when absent).
+
+    A key that is named like a column of ``df``, whatever its case, goes to ``attr_<key>``, so it never replaces
+    the event's own value.
+    """
+    own = {c.lower() for c in df.columns}
+    return df.select("*", *(F.try_element_at(F.col(column), F.lit(k)).alias(f"attr_{k}" if k.lower() in own else k) for k in keys))
 
 
-def attr_keys(df: DataFrame, column: str, limit: int = MAX_WIDE_KEYS) -> list[str]:
+def attr_keys(df: DataFrame, column: str) -> list[str]:
     """The distinct keys of a map column, sorted (a distributed distinct; only key names reach the driver)."""
     keys = df.select(F.explode(F.map_keys(F.col(column))).alias("k")).distinct()
-    rows = keys.orderBy("k").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct keys in {column}; pass the keys explicitly")
-    return [r.k for r in rows]
+    return [r.k for r in keys.orderBy("k").collect()]
 
 
 def union_indexes(events: DataFrame, alerts_index: str, syslog_index: str) -> DataFrame:

@@ -22,19 +22,26 @@ from pyspark.sql.streaming import DataStreamWriter
 from opsflow.operators import merge
 from opsflow.operators.alerts import current_tickets, labelled_alerts
 from opsflow.operators.relational import first_per_key
+from opsflow.sinks.objects import is_folder
 from opsflow.sources.delimited import delimited_records
 from opsflow.sources.tables import table_path
 
 LATENESS = "2 days"
+# Files that a batch takes of a backlog, so that it fits the cluster.
+FILES_PER_BATCH = 1000
 
 
-def table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one table that arrive in ``root`` (``<name>.parquet`` and its parts)."""
-    schema = spark.read.parquet(table_path(root, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(root)
+def table_stream(spark: SparkSession, root: str, name: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream the Parquet files of one table, at most ``max_files`` in a batch.
+
+    A table stored as a folder is streamed from that folder; one stored as single files from ``root``, where more
+    files named ``<name>*.parquet`` may arrive.
+    """
+    path = table_path(root, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", str(max_files))
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(root)
 
 
 def run_available(writer: DataStreamWriter, spark: SparkSession | None = None,

@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import ODD, SF_MEDIUM, SF_SMALL, assert_same, sql_rows
+from table_checks import ODD, SF_MEDIUM, SF_SMALL, assert_same, sql_rows
 from opsflow.jobs import alerts, events
 
 CASES = [

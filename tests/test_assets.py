@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import ODD, SF_MEDIUM, SF_SMALL, assert_same
+from table_checks import ODD, SF_MEDIUM, SF_SMALL, assert_same
 from opsflow.jobs import assets
 
 CASES = [

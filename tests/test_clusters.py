@@ -1,7 +1,7 @@
 import random
 from collections import defaultdict
 
-from conftest import ODD, SF_MEDIUM
+from table_checks import ODD, SF_MEDIUM
 from opsflow.jobs import alerts
 from opsflow.operators.similarity import text_clusters
 

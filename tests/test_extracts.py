@@ -2,7 +2,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import ODD, SF_SMALL, assert_same, sql_rows
+from table_checks import ODD, SF_SMALL, assert_same, sql_rows
 from opsflow.functions.times import replay_start
 from opsflow.jobs import extracts
 

@@ -2,7 +2,7 @@ from collections import defaultdict, deque
 
 import pytest
 
-from conftest import ODD, SF_SMALL, assert_same, sql_rows
+from table_checks import ODD, SF_SMALL, assert_same, sql_rows
 from opsflow.jobs import graph
 
 CASES = [

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from conftest import ODD, SF_MEDIUM, SF_SMALL, assert_same, sql_rows
+from table_checks import ODD, SF_MEDIUM, SF_SMALL, assert_same, sql_rows
 from opsflow.jobs import inbox
 from opsflow.sources.inbox import RECORD_COLUMNS
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import SF_SMALL
+from table_checks import SF_SMALL
 from opsflow.jobs import alerts, assets, compliance, events, graph
 
 LAZY_JOBS = [

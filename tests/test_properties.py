@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import ODD, SF_SMALL
+from table_checks import ODD, SF_SMALL
 from opsflow.jobs import assets
 from opsflow.plans.extracts import changed_rows
 from opsflow.sources.tables import read_table

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import SF_SMALL, sql_rows
+from table_checks import SF_SMALL, sql_rows
 
 
 def test_every_row_gets_a_ledger_entry(spark, scratch_dir):

@@ -3,7 +3,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import ODD, SF_SMALL, assert_same
+from table_checks import ODD, SF_SMALL, assert_same
 from opsflow.jobs import events, streams
 from opsflow.operators import merge
 from opsflow.streaming import events as stream_ops
