@@ -8,11 +8,17 @@ the join come from a shuffle and Spark can split the hot vertex over several tas
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsflow.session import materialize, run_dir
 
+# Edges that one task joins up at once, instead of further rounds over the cluster.
+SMALL_REST = 20_000
+
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Both directions of every edge, distinct, without self loops or NULL ends."""
@@ -22,18 +28,36 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return both.where(F.col("a") != F.col("b")).distinct()
 
 
+def _joined_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A common root for all vertices that the edges (a, b) join."""
+    roots: dict = {}
+
+    def root(node):
+        while roots.setdefault(node, node) != node:
+            roots[node] = node = roots[roots[node]]
+        return node
+
+    kind = None
+    for batch in batches:
+        kind = batch.schema.field("a").type
+        for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), strict=True):
+            roots[root(a)] = root(b)
+    if roots:
+        yield pa.RecordBatch.from_arrays([pa.array(list(roots), kind), pa.array([root(n) for n in list(roots)], kind)], ["node", "root"])
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          vertices: DataFrame | None = None) -> DataFrame:
     """``(node_id, component)``: the smallest node id reachable from each node.
 
     The graph is contracted round by round: every vertex moves to the one in its neighbourhood, itself included,
-    whose hash of the round is smallest, and edges are drawn anew between the places moved to. About half of the
-    vertices vanish each time, however long the paths are. Once no edge is left, the moves are followed from the
-    last round back to the first.
+    whose hash of the round is smallest, and edges are drawn anew between the places moved to. About half of the vertices
+    vanish each time, however long the paths are. The last few edges are joined up in one task. Then the moves are
+    followed from the last round back to the first.
     """
     left = materialize(undirected(edges, src, dst), "components-edges")
     moves = []
-    while True:
+    while left.limit(SMALL_REST + 1).count() > SMALL_REST:
         order = [F.struct(F.xxhash64(F.lit(len(moves)), end).alias("rank"), F.col(end).alias("to")) for end in ("a", "b")]
         moves.append(materialize(
             left.groupBy("a").agg(F.min(order[1]).alias("best")).select(
@@ -41,8 +65,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         from_, to = (moves[-1].select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")) for end in ("a", "b"))
         drawn = left.join(from_, "a").join(to, "b").select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))
         left = materialize(drawn.where("a != b").distinct(), "components-edges")
-        if left.isEmpty():
-            break
+    kind = left.schema["a"].dataType.simpleString()
+    moves.append(materialize(left.repartition(1).mapInArrow(_joined_up, f"node {kind}, root {kind}"), "components-moves"))
     roots = moves.pop()
     while moves:
         last = roots.select(F.col("node").alias("root"), F.col("root").alias("end"))

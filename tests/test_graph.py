@@ -93,3 +93,14 @@ def test_ipv4_rules(spark):
     df = spark.createDataFrame([(k,) for k in cases], "ip string")
     got = {r.ip: r.ok for r in df.select("ip", valid_ipv4(df.ip).alias("ok")).collect()}
     assert got == cases
+
+
+def test_components_by_contraction_alone(spark, monkeypatch):
+    """A path of 300 vertices, a star and a pair, without the shortcut for few edges."""
+    from opsflow.operators import graph
+
+    monkeypatch.setattr(graph, "SMALL_REST", 0)
+    edges = [(i, i + 1) for i in range(300)] + [(1000, 1001 + i) for i in range(50)] + [(2000, 2001), (3000, 3000), (None, 1)]
+    found = graph.connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()
+    expected = {i: 0 for i in range(301)} | {1000 + i: 1000 for i in range(51)} | {2000: 2000, 2001: 2000, 3000: 3000}
+    assert {r.node_id: r.component for r in found} == expected
