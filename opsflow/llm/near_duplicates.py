@@ -8,18 +8,19 @@ number of darts depends on the length of the signature, not on that times the nu
 
 Documents that agree in a whole band of coordinates are compared exactly. A large group is never expanded into
 pairs: its members are compared with a few pivots, which joins those of one class. Only members outside the main
-class of their group are compared further, in the end with every member of another class, so no link is lost.
+class of their group are compared further, in the end with all that share enough rare elements to be similar, so
+no link is lost.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsflow.llm.words import byte_slices, owners, split_words
@@ -33,6 +34,8 @@ BANDS, BAND_ROWS = 25, 5
 COORDINATES = BANDS * BAND_ROWS
 #: A larger group of a band is not compared pair by pair, but with so many pivots first.
 SMALL_GROUP, PIVOTS = 24, 4
+#: Sets of elements meet by their sizes in steps of this factor.
+SIZE_STEP = 1.05
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -150,10 +153,47 @@ def _links(pairs: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
     return materialize(_compared(once, items).where(F.col("distance") <= 1 - similarity + 1e-9).select("node", "pivot"), "near-links")
 
 
-def _first_members(groups: DataFrame, n: int, seed: int) -> DataFrame:
-    """Members (key, pivot) of each group with the ``n`` smallest hashes, mostly the same in all groups of a class."""
-    order = Window.partitionBy("key").orderBy(F.xxhash64(F.lit(seed), "node"), "node")
-    return groups.withColumn("place", F.row_number().over(order)).where(F.col("place") <= n).select("key", F.col("node").alias("pivot"))
+def _central_members(groups: DataFrame, n: int) -> DataFrame:
+    """The ``n`` members (key, pivot) of each group that meet most others in all their groups.
+
+    The text that others are copies of meets its copies in most bands, so it is preferred to a changed copy.
+    """
+    met = groups.groupBy("node").agg(F.sum("n").alias("met"))
+    order = Window.partitionBy("key").orderBy(F.desc("met"), F.xxhash64("node"), "node")
+    return groups.select("key", "node").join(met, "node").withColumn("place", F.row_number().over(order)).where(F.col("place") <= n).select(
+        "key", F.col("node").alias("pivot"))
+
+
+def _sharing_rare_elements(members: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (node, pivot) of ``members`` (node, class, outside) that may be similar: all similar ones are among them.
+
+    Pairs are of different classes, with one node at least ``outside``. Two sets of n and m elements and similarity
+    s share s / (1 + s) * (n + m) elements. So with the elements of each set ordered from rare to frequent, the first
+    one they share comes early in both. Sets meet by these early elements and by a step of the smaller set's size,
+    which tells the larger set how early.
+    """
+    each = members.join(items, "node").select("node", "class", "outside", F.explode("items").alias("item"))
+    counts = each.groupBy("item").agg(F.count("*").alias("count"))
+    ordered = materialize(each.join(counts, "item").groupBy("node", "class", "outside").agg(
+        F.sort_array(F.collect_list(F.struct("count", "item"))).alias("items")), "near-ordered")
+
+    def needed(n: Column, m: Column) -> Column:
+        return F.ceil((n + m) * (similarity / (1 + similarity)) - 1e-6)
+
+    def step(n: Column) -> Column:
+        return F.floor(F.log(n) / math.log(SIZE_STEP)).cast("int")
+
+    n, place, least = F.col("n"), F.col("place"), F.ceil(F.col("n") * similarity - 1e-6)
+    early = ordered.withColumn("n", F.size("items")).select(
+        "node", "class", "outside", "n", F.posexplode(F.slice("items", F.lit(1), (n - least + 1).cast("int"))).alias("place", "item")).where(
+        "item.count > 1").withColumn("item", F.col("item.item"))
+    small = early.where(place <= n - needed(n, n)).withColumn("step", step(n))
+    large = early.withColumn("step", F.explode(F.sequence(step(least), step(n)))).where(
+        place <= n - needed(n, F.greatest(least, F.floor(F.pow(F.lit(SIZE_STEP), "step")))))
+    met = small.alias("a").join(large.alias("b"), ["item", "step"]).where(
+        "a.class != b.class AND (a.outside OR b.outside) AND a.n <= b.n").where(
+        F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")) >= needed(F.col("a.n"), F.col("b.n")))
+    return met.select(F.col("a.node").alias("node"), F.col("b.node").alias("pivot"))
 
 
 def similar_links(groups: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -161,26 +201,27 @@ def similar_links(groups: DataFrame, items: DataFrame, similarity: float = SIMIL
 
     ``items`` has the elements of each node. Small groups are compared pair by pair, the members of large ones with
     a few pivots. That leaves most members of a large class joined. Those outside the main class of their group are
-    compared with more pivots, and the few then left with every member of another class.
+    compared with pivots among themselves, and in the end with all members that share rare elements with them.
     """
     sizes = groups.groupBy("key").agg(F.count("*").alias("n"))
     sized = materialize(groups.join(sizes, "key"), "near-groups")
-    small, large = sized.where(F.col("n") <= SMALL_GROUP).select("key", "node"), sized.where(F.col("n") > SMALL_GROUP).select("key", "node")
+    small, large = sized.where(F.col("n") <= SMALL_GROUP).select("key", "node"), sized.where(F.col("n") > SMALL_GROUP)
     pairs = small.join(small.select("key", F.col("node").alias("pivot")), "key").where("node < pivot").unionByName(
-        large.join(_first_members(large, PIVOTS, 1), "key")).select("node", "pivot")
+        large.select("key", "node").join(_central_members(large, PIVOTS), "key")).select("node", "pivot")
     links = _links(pairs, items, similarity)
     if large.isEmpty():
         return links
-    for pivots in (4 * PIVOTS, None):
+    for last in (False, True):
         classes = connected_components(links, "node", "pivot").withColumnRenamed("node_id", "node")
-        placed = materialize(large.join(classes, "node", "left").select("key", "node", F.coalesce("component", "node").alias("class")), "near-groups")
+        placed = materialize(large.join(classes, "node", "left").select("key", "node", "n", F.coalesce("component", "node").alias("class")), "near-groups")
         main = placed.groupBy("key", "class").agg(F.count("*").alias("n")).groupBy("key").agg(F.max_by("class", "n").alias("main"))
-        outside = placed.join(main, "key").where("class != main").select("key", "node", "class")
-        others = placed.select("key", F.col("node").alias("pivot"), F.col("class").alias("other"))
-        if pivots:
-            others = others.join(_first_members(placed, pivots, 2), ["key", "pivot"])
-        crossing = outside.join(others, "key").where(F.col("class") != F.col("other"))
-        links = links.unionByName(_links(crossing.select("node", "pivot"), items, similarity))
+        outside = placed.join(main, "key").where("class != main").select("key", "node", "n")
+        if last:
+            members = placed.join(main, "key").groupBy("node", "class").agg(F.max(F.col("class") != F.col("main")).alias("outside"))
+            pairs = _sharing_rare_elements(members, items, similarity)
+        else:
+            pairs = outside.select("key", "node").join(_central_members(outside, PIVOTS), "key").select("node", "pivot")
+        links = links.unionByName(_links(pairs, items, similarity))
     return links
 
 
