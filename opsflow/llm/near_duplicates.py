@@ -167,33 +167,34 @@ def _central_members(groups: DataFrame, n: int) -> DataFrame:
 def _sharing_rare_elements(members: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
     """Pairs (node, pivot) of ``members`` (node, class, outside) that may be similar: all similar ones are among them.
 
-    Pairs are of different classes, with one node at least ``outside``. Two sets of n and m elements and similarity
-    s share s / (1 + s) * (n + m) elements. So with the elements of each set ordered from rare to frequent, the first
-    one they share comes early in both. Sets meet by these early elements and by a step of the smaller set's size,
-    which tells the larger set how early.
+    Pairs are of different classes, with a node that is ``outside``. Two sets of n and m elements and similarity s
+    share s / (1 + s) * (n + m) elements or more, so one of n elements lacks only a few of them. Among its rarest
+    elements, one more than it may lack, is one of the other set. Sets meet by these elements and by a step of the
+    other set's size.
     """
-    each = members.join(items, "node").select("node", "class", "outside", F.explode("items").alias("item"))
-    counts = each.groupBy("item").agg(F.count("*").alias("count"))
-    ordered = materialize(each.join(counts, "item").groupBy("node", "class", "outside").agg(
-        F.sort_array(F.collect_list(F.struct("count", "item"))).alias("items")), "near-ordered")
-
-    def needed(n: Column, m: Column) -> Column:
-        return F.ceil((n + m) * (similarity / (1 + similarity)) - 1e-6)
+    def lacking(n: Column, m: Column) -> Column:
+        return n - F.ceil((n + m) * (similarity / (1 + similarity)) - 1e-6)
 
     def step(n: Column) -> Column:
         return F.floor(F.log(n) / math.log(SIZE_STEP)).cast("int")
 
-    n, place, least = F.col("n"), F.col("place"), F.ceil(F.col("n") * similarity - 1e-6)
-    early = ordered.withColumn("n", F.size("items")).select(
-        "node", "class", "outside", "n", F.posexplode(F.slice("items", F.lit(1), (n - least + 1).cast("int"))).alias("place", "item")).where(
-        "item.count > 1").withColumn("item", F.col("item.item"))
-    small = early.where(place <= n - needed(n, n)).withColumn("step", step(n))
-    large = early.withColumn("step", F.explode(F.sequence(step(least), step(n)))).where(
-        place <= n - needed(n, F.greatest(least, F.floor(F.pow(F.lit(SIZE_STEP), "step")))))
-    met = small.alias("a").join(large.alias("b"), ["item", "step"]).where(
-        "a.class != b.class AND (a.outside OR b.outside) AND a.n <= b.n").where(
-        F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")) >= needed(F.col("a.n"), F.col("b.n")))
-    return met.select(F.col("a.node").alias("node"), F.col("b.node").alias("pivot"))
+    n, place = F.col("n"), F.col("place")
+    least = F.ceil(n * similarity - 1e-6)
+    sets = materialize(members.join(items, "node").withColumn("n", F.size("items")), "near-sets")
+    each = sets.select("node", "class", "n", step(n).alias("step"), F.explode("items").alias("item"))
+    counts = materialize(each.groupBy("item").agg(F.count("*").alias("count"), F.min("node").alias("node")), "near-counts")
+    # Elements that no other member has come first. A set with more of them than it may lack is like no other.
+    single = counts.where("count = 1").groupBy("node").agg(F.count("*").alias("single"))
+    ordered = sets.where("outside").join(single, "node", "left").fillna(0, ["single"]).where(F.col("single") <= lacking(n, least)).select(
+        "node", "class", "n", "single", F.explode("items").alias("item")).join(counts.where("count > 1").select("item", "count"), "item").groupBy(
+        "node", "class", "n", "single").agg(F.sort_array(F.collect_list(F.struct("count", "item"))).alias("items"))
+    rare = ordered.select("node", "class", "n", "single", F.posexplode("items").alias("at", "item")).select(
+        "node", "class", "n", (F.col("single") + F.col("at")).alias("place"), "item.item").where(place <= lacking(n, least))
+    steps = F.sequence(step(least) - 1, step(n / similarity) + 1)
+    rare = rare.withColumn("step", F.explode(steps)).where(
+        place <= lacking(n, F.greatest(least, F.floor(F.pow(F.lit(SIZE_STEP), "step")))))
+    return rare.alias("a").join(each.alias("b"), ["item", "step"]).where("a.class != b.class").where(
+        F.col("a.place") <= lacking(F.col("a.n"), F.col("b.n"))).select(F.col("a.node").alias("node"), F.col("b.node").alias("pivot"))
 
 
 def similar_links(groups: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
