@@ -319,22 +319,38 @@ FROM best WHERE rn = 1
 
 
 def item_servers(spark: SparkSession, root: str) -> DataFrame:
-    """Items with the host name of the server subtype row sharing their id.
-
-    The server subtype table is derived from the items: every item whose
-    class is a server class, with its name trimmed and lower-cased as host.
-    """
-    items = Tables(spark, root).config_items
-    servers = items.where(F.col("class_name").endswith("_server")).select(
-        "item_id", F.lower(F.trim(F.col("name"))).alias("host_name"))
-    return ops.item_servers(items.select("item_id", "name", "class_name"), servers)
+    """Items with the host name of the server row sharing their id, NULL for items without one."""
+    t = Tables(spark, root)
+    return ops.item_servers(t.config_items.select("item_id", "name", "class_name"), t.servers)
 
 
 ITEM_SERVERS_SQL = """
 SELECT i.item_id, i.name, i.class_name, s.host_name
+FROM config_items i LEFT JOIN servers s ON s.item_id = i.item_id
+"""
+
+
+def decode_service_level(spark: SparkSession, root: str) -> DataFrame:
+    """Service level of every item, by its code, and of every offering, by its exact name, from the shared code list.
+
+    Returns record (``item`` or ``offering``), id, value (the code or name) and service_level, NULL where the code
+    list has no entry.
+    """
+    t = Tables(spark, root)
+    items = t.config_items.select(F.lit("item").alias("record"), F.col("item_id").alias("id"), F.col("service_level").alias("value"))
+    offerings = t.offerings.select(F.lit("offering").alias("record"), F.col("offering_id").alias("id"), F.col("name").alias("value"))
+    return ops.decode_codes(items, "value", t.choices, "config_items", "service_level", "service_level").unionByName(
+        ops.decode_codes(offerings, "value", t.choices, "offerings", "name", "service_level"))
+
+
+DECODE_SERVICE_LEVEL_SQL = """
+WITH levels AS (SELECT DISTINCT table_name, element, value, label FROM choices)
+SELECT 'item' AS record, i.item_id AS id, i.service_level AS value, c.label AS service_level
 FROM config_items i
-LEFT JOIN (SELECT item_id, lower(trim(name)) AS host_name FROM config_items WHERE ends_with(class_name, '_server')) s
-  ON s.item_id = i.item_id
+LEFT JOIN levels c ON c.table_name = 'config_items' AND c.element = 'service_level' AND c.value = i.service_level
+UNION ALL
+SELECT 'offering', o.offering_id, o.name, c.label
+FROM offerings o LEFT JOIN levels c ON c.table_name = 'offerings' AND c.element = 'name' AND c.value = o.name
 """
 
 

@@ -43,8 +43,11 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[
 
     Without ``order`` a batch row replaces the stored row of its key.  With
     ``order`` the first row by ``order`` among the stored and the new rows
-    wins, so an older row never replaces a newer one.
+    wins, so an older row never replaces a newer one.  A batch that holds a
+    key twice stores its first row by ``order``, or by a hash of the rows.
     """
+    columns = batch.columns
+    batch = first_per_key(batch, list(keys), list(order or [F.xxhash64(F.to_json(F.struct(*columns)))]))
     batch = batch.withColumn(BUCKET_COL, bucket_of(keys, buckets))
     touched = [r[0] for r in batch.select(BUCKET_COL).distinct().collect()]
     if not touched:

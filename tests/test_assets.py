@@ -19,6 +19,7 @@ CASES = [
     (assets.most_critical_app, assets.MOST_CRITICAL_APP_SQL),
     (assets.curate_assets, assets.CURATE_ASSETS_SQL),
     (assets.item_servers, assets.ITEM_SERVERS_SQL),
+    (assets.decode_service_level, assets.DECODE_SERVICE_LEVEL_SQL),
     (assets.stale_items, assets.STALE_ITEMS_SQL),
 ]
 

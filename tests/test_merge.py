@@ -29,3 +29,15 @@ def test_ordered_upsert_never_replaces_newer(spark, scratch_dir):
     got = {r.k: r.v for r in merge.read_table(spark, path).collect()}
     # A NULL time counts oldest, so b takes the dated row.
     assert got == {"a": "new", "b": "old"}
+
+
+def test_a_key_given_twice_is_stored_once(spark, scratch_dir):
+    schema = "k string, v string"
+    batch = spark.createDataFrame([("a", "1"), ("a", "2"), ("b", "1")], schema)
+    for order, kept in ((None, {"1", "2"}), ([F.col("v").desc()], {"2"})):
+        path = f"{scratch_dir}/{len(kept)}"
+        for _ in range(2):  # into a new table, then into the stored one
+            merge.merge_into(spark, path, batch, ["k"], order, buckets=4)
+            rows = merge.read_table(spark, path).collect()
+            assert sorted(r.k for r in rows) == ["a", "b"]
+            assert {r.v for r in rows if r.k == "a"} <= kept
