@@ -5,11 +5,13 @@ slice is one input partition, so slices are fetched in parallel by the
 executors and a long window never funnels through one process.  Each row
 is one search reply: the slice bounds and the reply body (JSON with a
 ``results`` array), which :func:`opsflow.sources.events.unpack_results`
-turns into one row per result.
+turns into one row per result.  A slice has as many replies as the service
+needs to hand over all its results, and they are passed on one by one.
 
 The client is built on the executors by an importable factory named in
 the ``transport`` option (``package.module:function``), called with the
-reader options; it must offer ``search(query, start, end) -> str``.
+reader options; it must offer ``search(query, start, end)``, which yields
+the reply bodies of the slice.
 """
 
 from __future__ import annotations
@@ -56,8 +58,8 @@ class SearchReader(DataSourceReader):
     def read(self, partition: TimeSlice):
         module, _, name = self.options["transport"].partition(":")
         client = getattr(importlib.import_module(module), name)(self.options)
-        body = client.search(self.options.get("query", ""), partition.start, partition.end)
-        yield (partition.start, partition.end, body)
+        for body in client.search(self.options.get("query", ""), partition.start, partition.end):
+            yield (partition.start, partition.end, body)
 
 
 class SearchSource(DataSource):
@@ -76,7 +78,7 @@ class SearchSource(DataSource):
 
 def read_search(spark: SparkSession, transport: str, query: str, start, end, slice_seconds: int = 3600,
                 **options) -> DataFrame:
-    """Reply bodies of a remote search over ``[start, end)``, one row per time slice."""
+    """Reply bodies of a remote search over ``[start, end)``, one row per reply."""
     spark.dataSource.register(SearchSource)
 
     def fmt(t) -> str:
