@@ -6,6 +6,9 @@ hash of either half. Lines that meet there need to be one edit apart in the othe
 these halves are compared; in a large one, such as the many versions of a boilerplate line, they are split again
 the same way, until few lines are left that share all but a short piece. No group is ever paired up as a whole.
 
+Short lines repeat in ordinary prose, and one edit changes much of them. They are only compared exactly, and count
+as boilerplate when many documents of the corpus hold them.
+
 Everything runs as DataFrame functions. The distance is Spark's own, which looks at a band around the diagonal.
 """
 
@@ -16,8 +19,10 @@ from pyspark.sql import functions as F
 
 from opsflow.session import materialize
 
-#: Shorter lines always stay: they repeat in ordinary prose, and one edit changes much of them.
+#: Shorter lines are compared exactly only.
 MIN_CHARS = 20
+#: So many documents hold a short line that is boilerplate.
+SHORT_DOCS = 10
 #: A larger group of lines with an equal segment is split further.
 SMALL_GROUP = 8
 
@@ -60,14 +65,24 @@ def one_edit_pairs(lines: DataFrame) -> DataFrame:
     return found.distinct()
 
 
-def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def common_short_lines(lines: DataFrame, short_docs: int) -> DataFrame:
+    """The ``lines`` (node, doc, text_hash, place) that ``short_docs`` documents or more hold: node and first place."""
+    held = lines.groupBy("node", "doc", "text_hash").agg(F.min("place").alias("place"))
+    return held.groupBy("node").agg(F.min(F.struct("doc", "text_hash", "place")).alias("first"), F.count("*").alias("n_docs")).where(
+        F.col("n_docs") >= short_docs).select("node", "first")
+
+
+def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, short_docs: int = SHORT_DOCS) -> DataFrame:
     """Places of the repeated lines in ``docs`` (doc_id, text): doc, text_hash and an array ``places`` from 0.
 
     A line of ``min_chars`` characters or more repeats if an equal line, or one with one edit, stands earlier:
-    in a document with a smaller doc_id, or further up. ``doc`` is the doc_id, or the smallest long for null.
+    in a document with a smaller doc_id, or further up. A shorter line repeats if an equal line stands earlier and
+    ``short_docs`` documents or more hold it; blank ones never do. ``doc`` is the doc_id, or the smallest long for null.
     """
-    lines = docs.select(_doc(), F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("place", "line")).where(
-        F.length("line") >= min_chars)
+    every = docs.select(_doc(), F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    is_long = F.length("line") >= min_chars
+    every = every.where(is_long | F.col("line").rlike(r"\S"))
+    lines = every.where(is_long)
     node = F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
     place = F.struct("doc", "text_hash", "place")
     keys = F.transform(_segments(F.col("line")), lambda s: s["key"])
@@ -84,9 +99,11 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     pairs = (one_edit_pairs(texts).join(firsts.toDF("one", "one_first"), "one").join(firsts.toDF("other", "other_first"), "other"))
     later = pairs.select(F.when(F.col("one_first") < F.col("other_first"), F.col("other")).otherwise(F.col("one")).alias("node")).distinct()
 
+    short = common_short_lines(every.where(~is_long).select(node.alias("node"), "doc", "text_hash", "place"), short_docs)
     judged = materialize(
-        distinct.join(later.withColumn("later", F.lit(True)), "node", "left").where("n > 1 OR later").select("node", "first", "later"), "lines-repeated")
-    found = lines.select(node.alias("node"), "doc", "text_hash", "place").join(judged, "node").where(
+        distinct.join(later.withColumn("later", F.lit(True)), "node", "left").where("n > 1 OR later").select("node", "first", "later")
+        .unionByName(short, allowMissingColumns=True), "lines-repeated")
+    found = every.select(node.alias("node"), "doc", "text_hash", "place").join(judged, "node").where(
         F.col("later").isNotNull() | (place != F.col("first")))
     return found.groupBy("doc", "text_hash").agg(F.collect_set("place").alias("places"))
 
@@ -95,14 +112,14 @@ def _doc() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc")
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, short_docs: int = SHORT_DOCS) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, and with columns n_lines and n_dropped.
 
     All rows and columns stay; ``text`` has the remaining lines in order. A null text stays null and has no
     lines, an empty one has one. Lines are judged on the input, not on what is left of it. Rows that are equal in
     doc_id and text count as one document. Columns n_lines and n_dropped of ``docs`` are replaced.
     """
-    places = repeated_lines(docs, min_chars).select("places", F.struct("doc", "text_hash").alias("of"))
+    places = repeated_lines(docs, min_chars, short_docs).select("places", F.struct("doc", "text_hash").alias("of"))
     lines = F.split("text", "\n")
     dropped = F.coalesce("places", F.array().cast("array<int>"))
     kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains(dropped, i)), "\n")

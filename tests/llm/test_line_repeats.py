@@ -1,6 +1,7 @@
 """Repeated lines against all pairs compared in plain Python."""
 
 import random
+from collections import Counter
 
 from opsflow.llm.line_repeats import drop_repeated_lines, one_edit_pairs
 
@@ -37,10 +38,15 @@ def corpus(seed: int) -> list[tuple]:
 def expected(rows: list[tuple]) -> list[tuple]:
     """Go through distinct documents in order, and compare each line with all before it."""
     earlier, texts = [], {}
+    held = Counter(line for _, text in {r[:2] for r in rows if r[1] is not None} for line in set(text.split("\n")))
     for doc, text, _ in sorted({r[:2] + (0,) for r in rows if r[1] is not None}, key=lambda r: (-1 if r[0] is None else r[0], len(r[1]))):
         kept = []
         for line in text.split("\n"):
-            if len(line) < 20 or not any(line == e or one_edit(line, e) for e in earlier):
+            if len(line) < 20:
+                repeated = line.strip() and held[line] >= 10 and line in earlier
+            else:
+                repeated = any(line == e or one_edit(line, e) for e in earlier)
+            if not repeated:
                 kept.append(line)
             earlier.append(line)
         texts[doc, text] = "\n".join(kept)
@@ -56,6 +62,13 @@ def test_lines_equal_plain_python(spark):
         assert row.n_lines - row.n_dropped >= (row.text is not None and row.n_lines > row.n_dropped)
 
 
+def test_short_lines_of_many_documents(spark):
+    rows = [(i, f"Share this.\n\nYes.\n{i}" if i < 9 else f"Share this.\n\n{i}\nShare this.") for i in range(12)]
+    rows += [(20, "No.\n" * 30)]
+    found = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {0: rows[0][1], **{i: f"\nYes.\n{i}" if i < 9 else f"\n{i}" for i in range(1, 12)}, 20: rows[-1][1]}
+
+
 def test_pairs_in_large_groups(spark):
     rng = random.Random(3)
     head, tail = "the same start of every line ", " and the same end"
