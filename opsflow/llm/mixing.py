@@ -3,7 +3,8 @@
 Every source has a weight, and the sources share a budget of words by weight. A source whose budget is several
 times its size is read through as often as it fits, and the rest of the budget is drawn from it: each document
 gets a random exponential key divided by its quality weight (Efraimidis and Spirakis), the smallest keys come
-first, and their sizes are summed up to the budget. The document at the edge is cut there.
+first, and their sizes are summed up to the budget. The plan counts the words of the document at the edge up to
+there; the drawn texts are all whole.
 
 The keys of a source are never sorted as a whole. Sizes are summed by narrow ranges of the key first; only the
 documents of the one range in which the budget ends are put in order.
@@ -100,16 +101,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_rep
 def draw_mix(docs: DataFrame, **options) -> DataFrame:
     """The mix that ``mix_sources`` plans, as rows of ``docs``: one for each reading of a document.
 
-    All columns stay. The document at the edge of a source's budget is cut after its last word within it.
-    Documents that the mix doesn't take are left out. Rows equal in doc_id, source and text are taken alike.
+    All columns stay, and every text is whole: the document at the edge of a source's budget is taken or left out,
+    whichever comes nearer to the budget. Documents that the mix doesn't take are left out. Rows equal in doc_id,
+    source and text are taken alike.
     """
     by_row = F.struct("doc_id", "source", "text_hash")
     taken = mix_sources(docs, **options).where("taken > 0").groupBy(by_row.alias("of")).agg(
         F.max("size").alias("size_of"), F.max("taken").alias("taken_of"))
-    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), 0)
-    left = (F.col("taken_of") % F.col("size_of")).cast("int")
-    beginning = F.array_join(F.slice(words, 1, F.greatest(left, F.lit(1))), "")
-    readings = F.concat(F.array_repeat("text", F.floor(F.col("taken_of") / F.col("size_of")).cast("int")),
-                        F.when(left > 0, F.array(beginning)).otherwise(F.array().cast("array<string>")))
+    nearer = (2 * (F.col("taken_of") % F.col("size_of")) > F.col("size_of")).cast("int")
+    readings = F.array_repeat("text", F.floor(F.col("taken_of") / F.col("size_of")).cast("int") + nearer)
     joined = docs.withColumn("of", F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))).join(taken, "of")
     return joined.withColumn("text", F.explode(readings)).select(*(F.col(f"`{c}`") for c in docs.columns))

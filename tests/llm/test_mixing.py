@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from opsflow.llm.mixing import mix_sources, share_budget
+from opsflow.llm.mixing import draw_mix, mix_sources, share_budget
 
 
 def shared(sizes: list[int], weights: list[float], most: float) -> list[float]:
@@ -64,5 +64,16 @@ def test_better_documents_are_drawn_more_often(spark):
     assert taken[0] > 1.3 * taken[1]
 
 
+def test_drawn_texts_are_whole(spark):
+    rng = random.Random(8)
+    rows = [(i, f"{i}" + " word" * rng.randint(20, 400), "abc"[i % 3]) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    drawn = draw_mix(docs).collect()
+    assert {tuple(r) for r in drawn} <= set(rows)
+    for source, target in {(r.source, r.target) for r in mix_sources(docs).collect()}:
+        words = sum(len(r.text.split()) for r in drawn if r.source == source)
+        assert abs(words - target) <= 401 / 2 + 1
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0

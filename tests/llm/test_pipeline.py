@@ -38,7 +38,7 @@ def test_stages(spark):
     assert kept[4] == kept[3] and kept[3]
     encoding = byte_bpe.load_encoding(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     for row in docs.where("doc_id = 1").collect():
-        assert row.n_tokens == len(row.ids) and texts[1].startswith(encoding.decode(row.ids))
+        assert row.n_tokens == len(row.ids) and texts[1] == encoding.decode(row.ids)
 
 
 def test_empty_table(spark):
