@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsflow.llm import byte_bpe, chat_format, host_trust, line_repeats, mixing, near_duplicates, quality, repeated_passages, token_blocks, vector_search
+from opsflow.llm import byte_bpe, chat_format, contamination, host_trust, line_repeats, mixing, near_duplicates, quality, repeated_passages, token_blocks, vector_search
 from opsflow.session import materialize, run_dir
 from opsflow.sources.tables import read_table
 
@@ -100,6 +100,17 @@ def search_vectors(spark: SparkSession, root: str) -> DataFrame:
     return vector_search.nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document lie in ten-word windows of benchmark items, and in which items.
+
+    Returns doc_id, n_words, n_hit, n_items, items_sha256 (of the item ids joined by commas) and contaminated.
+    """
+    found = contamination.find_benchmark_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
 CONVERSATION_DIGESTS = ("conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
                         "formatted_chars long")
 
