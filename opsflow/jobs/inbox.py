@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from opsflow.functions.envelope import event_envelope
 from opsflow.functions.times import RUN_TIME_TEXT
+from opsflow.plans import item_exports
 from opsflow.sinks.files import snapshot_table, write_delimited
 from opsflow.session import run_dir
 from opsflow.sources.delimited import delimited_records, read_delimited
@@ -113,3 +114,20 @@ SELECT COALESCE(item_id, '') AS item_id, COALESCE(name, '') AS name, COALESCE(as
        COALESCE(strftime(updated_at, '%Y-%m-%d %H:%M:%S.%f'), '') AS updated_at
 FROM config_items
 """
+
+
+def item_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every exported configuration item, with the time it was valid."""
+    return item_exports.item_history(inbox_records(Tables(spark, root).inbox_files))
+
+
+def reconcile_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Items missing from the export files, unknown to the item table, or different in both."""
+    t = Tables(spark, root)
+    return item_exports.reconcile_exports(inbox_records(t.inbox_files), t.config_items)
+
+
+def apply_export_files(spark: SparkSession, root: str) -> DataFrame:
+    """All export files applied to a new item table in order of arrival, and what each file changed."""
+    files = data_files(Tables(spark, root).inbox_files)
+    return item_exports.apply_exports(spark, f"{run_dir(spark, 'apply_export_files')}/items", files, inbox_records(files))

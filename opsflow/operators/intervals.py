@@ -70,3 +70,20 @@ def chained_spans(spans: DataFrame, keys: Sequence[str], start: str, end: str, t
     started = F.max("_first").over(in_slice.rangeBetween(Window.unboundedPreceding, 0))
     return marked.withColumn("_started", started).join(carried, [*keys, "_slice"]).withColumn(
         "chain_start", F.coalesce("_started", "_carried")).drop("_slice", "_first", "_started", "_carried")
+
+
+def with_neighbour(rows: DataFrame, keys: Sequence[str], ts: str, columns: Sequence[str], name: str, after: bool = False,
+                   slice_seconds: int = DAY) -> DataFrame:
+    """Each row with a struct ``name``: ``columns`` of the row of its keys just before it in time, or just ``after`` it.
+
+    It is null for the first row (the last one). No two rows of the same keys have the same ``ts``.
+    """
+    keys, value = list(keys), F.struct(*columns)
+    sliced = materialize(rows.withColumn("_slice", _slice(ts, slice_seconds)), "neighbours")
+    order = (lambda c: F.col(c).desc()) if after else F.col
+    border = (F.min_by if after else F.max_by)(value, F.col(ts))
+    carried = sliced.groupBy(*keys, "_slice").agg(border.alias("_border")).select(
+        *keys, "_slice", F.lag("_border").over(Window.partitionBy(*keys).orderBy(order("_slice"))).alias("_carried"))
+    inside = F.lag(value).over(Window.partitionBy(*keys, "_slice").orderBy(order(ts)))
+    return sliced.withColumn("_inside", inside).join(carried, [*keys, "_slice"]).withColumn(
+        name, F.coalesce("_inside", "_carried")).drop("_slice", "_inside", "_carried")
