@@ -374,3 +374,25 @@ SELECT item_id, name, op_team, greatest(created_at, updated_at) AS last_change,
 FROM config_items WHERE {_SCOPE_SQL}
   AND floor((epoch_us(TIMESTAMPTZ '{STALE_AS_OF}+00') - epoch_us(greatest(created_at, updated_at))) / 86400000000) > {STALE_DAYS}
 """
+
+
+def asset_register(spark: SparkSession, root: str) -> DataFrame:
+    """Every configuration item in words: labels for codes, host name, location, and the service levels above it."""
+    t = Tables(spark, root)
+    return ops.asset_register(t.config_items, t.servers, t.choices, t.locations, t.ci_relations, t.offerings)
+
+
+ASSET_REGISTER_SQL = """
+WITH l AS (SELECT DISTINCT r.child_id, COALESCE(c.label, o.name) AS level
+           FROM ci_relations r JOIN offerings o ON o.offering_id = r.parent_id
+           LEFT JOIN choices c ON c.table_name = 'offerings' AND c.element = 'name' AND c.value = o.name),
+levels AS (SELECT child_id, list(level ORDER BY level) AS levels FROM l GROUP BY child_id)
+SELECT i.item_id, i.name, s.host_name, p.full_name AS location, st.label AS status, sl.label AS service_level,
+       COALESCE(levels.levels, []) AS offering_levels
+FROM config_items i
+LEFT JOIN servers s ON s.item_id = i.item_id
+LEFT JOIN locations p ON p.location_id = i.location_id
+LEFT JOIN (SELECT DISTINCT * FROM choices) st ON st.table_name = 'config_items' AND st.element = 'install_status' AND st.value = i.install_status
+LEFT JOIN (SELECT DISTINCT * FROM choices) sl ON sl.table_name = 'config_items' AND sl.element = 'service_level' AND sl.value = i.service_level
+LEFT JOIN levels ON levels.child_id = i.item_id
+"""

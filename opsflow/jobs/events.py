@@ -14,6 +14,8 @@ from opsflow.functions.times import relative_time, utc
 from opsflow.operators import alerts as ops
 from opsflow.operators import timeseries as ts_ops
 from opsflow.operators.relational import one_row_per_id
+from opsflow.operators.slices import copy_in_slices
+from opsflow.session import run_dir
 from opsflow.sources.events import union_indexes as stack_indexes, widen_attrs
 from opsflow.sources.tables import Tables
 
@@ -281,3 +283,14 @@ SELECT index_name, date_trunc('hour', ts) AS window_start, date_trunc('hour', ts
        count(DISTINCT event_id) AS events
 FROM alert_events GROUP BY ALL
 """
+
+
+COPY_SLICES = 64
+
+
+def copy_in_even_slices(spark: SparkSession, root: str) -> DataFrame:
+    """The event table copied in key ranges of about equal size, with the bounds and rows of each copy."""
+    out = run_dir(spark, "copy_in_even_slices")
+    copy_in_slices(_events(spark, root), "event_id", COPY_SLICES, f"{out}/events")
+    return spark.read.parquet(f"{out}/events").groupBy("slice_no").agg(
+        F.min("event_id").alias("first_id"), F.max("event_id").alias("last_id"), F.count(F.lit(1)).alias("rows"))

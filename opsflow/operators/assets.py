@@ -140,3 +140,22 @@ def decode_codes(df: DataFrame, column: str, codes: DataFrame, table: str, eleme
         F.col("value").alias("_code"), F.col("label").alias(label_col))
     chosen = bounded_broadcast(chosen.dropDuplicates(["_code"]))
     return df.join(chosen, df[column] == chosen["_code"], "left").drop("_code")
+
+
+def asset_register(items: DataFrame, servers: DataFrame, codes: DataFrame, locations: DataFrame, relations: DataFrame,
+                   offerings: DataFrame) -> DataFrame:
+    """Every item with its host name, location, labels of its codes, and the distinct service levels of its offerings.
+
+    What has no match is null, but an offering whose name has no service level stands for itself.
+    """
+    levels = decode_codes(offerings, "name", codes, "offerings", "name", "level").select(
+        F.col("offering_id").alias("parent_id"), F.coalesce("level", "name").alias("level"))
+    above = relations.select(F.col("child_id").alias("item_id"), "parent_id").join(bounded_broadcast(levels), "parent_id")
+    offering_levels = above.groupBy("item_id").agg(F.sort_array(F.collect_set("level")).alias("offering_levels"))
+    places = bounded_broadcast(locations.select("location_id", F.col("full_name").alias("location")))
+    named = item_servers(items.select("item_id", "name", "install_status", F.col("service_level").alias("level_code"), "location_id"), servers)
+    named = decode_codes(named, "install_status", codes, "config_items", "install_status", "status")
+    named = decode_codes(named, "level_code", codes, "config_items", "service_level", "service_level")
+    return named.join(places, "location_id", "left").join(offering_levels, "item_id", "left").select(
+        "item_id", "name", "host_name", "location", "status", "service_level",
+        F.coalesce("offering_levels", F.array().cast("array<string>")).alias("offering_levels"))

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsflow.sinks.files import write_with_history
+from opsflow.sources.logs import read_log_lines
 
 # An info line lists a host when it starts with this marker followed by a token.
 HOST_LINE = r"^- Name: ([^ ]+)"
@@ -74,3 +75,20 @@ def run_collection(output: DataFrame, day: dt.date, current_path: str, history_p
 def hosts_in_text(text) -> F.Column:
     """All hosts listed in a multi-line text (``- Name: <host>`` at a line start), as an array."""
     return F.regexp_extract_all(text, F.lit(r"(?m)^- Name: ([^ \n]+)"), 1)
+
+
+def collect_logs(spark: SparkSession, logs: str, day: dt.date, target: str) -> DataFrame:
+    """Collect the listed hosts' own lines from the text logs below ``logs``, and keep a copy for each day.
+
+    ``jobs`` holds the job list, one id a line; ``info/job_id=<id>`` what a job says about itself, its hosts among
+    it; ``output/job_id=<id>/host=<host>`` what a host wrote. Below ``target``, the current output is replaced, and
+    so are the day's copies of the output and of the job list.
+    """
+    jobs = read_log_lines(spark, f"{logs}/jobs").select(F.col("line").try_cast("long").alias("job_id")).where("job_id IS NOT NULL").distinct()
+    info = read_log_lines(spark, f"{logs}/info", "job_id long").join(jobs, "job_id", "left_semi")
+    output = read_log_lines(spark, f"{logs}/output", "job_id long, host string")
+    both = info.withColumn("stream", F.lit("info")).unionByName(output.withColumn("stream", F.lit("stdout")), allowMissingColumns=True)
+    kept = kept_lines(both.withColumn("line_no", F.lit(None).cast("int")))
+    write_with_history(kept.select("job_id", "host", "line", F.lit(day).alias("day")), f"{target}/current", f"{target}/output_history", day)
+    write_with_history(jobs.withColumn("day", F.lit(day)), f"{target}/jobs", f"{target}/job_history", day)
+    return spark.read.parquet(f"{target}/current")

@@ -17,26 +17,17 @@ from opsflow.functions.envelope import event_envelope, row_payload
 from opsflow.functions.times import as_datetime
 from opsflow.session import materialize
 from opsflow.sinks.delivery import EVENT_SUCCESS, INCIDENT_SUCCESS, deliver, write_ledger
-from opsflow.sinks.objects import move_into
+from opsflow.sinks.objects import move_files
 from opsflow.sources.delimited import delimited_records
+from opsflow.sources.inbox import processed_path, read_objects
 
 LEDGER_COLUMNS = ["record_no", "record_id", "payload", "status", "ok"]
 
 
-def read_objects(spark: SparkSession, root: str, pattern: str = "exports/*/inbox/*") -> DataFrame:
-    """Files under ``root`` matching ``pattern`` as (path relative to root, full path, content)."""
-    base = root.rstrip("/")
-    files = spark.read.text(f"{base}/{pattern}", wholetext=True)
-    full = F.col("_metadata.file_path")
-    rel = F.regexp_extract(full, r"(exports/.*)$", 1)
-    return files.select(rel.alias("path"), full.alias("location"), F.col("value").alias("content"))
-
-
 def newest_file(files: DataFrame, inbox: str) -> DataFrame:
-    """The inbox's data file with the greatest path (one row, or none)."""
+    """The inbox's data file with the greatest path, even an empty one (one row, or none)."""
     data = files.where(F.col("path").startswith(f"exports/{inbox}/inbox/") & ~F.col("path").endswith("/"))
-    newest = data.agg(F.max("path").alias("path"))
-    return data.join(newest, "path", "left_semi")
+    return data.where(F.col("path") == data.agg(F.max("path")).first()[0])
 
 
 def record_payloads(file_rows: DataFrame, as_of) -> DataFrame:
@@ -60,17 +51,11 @@ def publish_records(spark: SparkSession, inbox_root: str, inbox: str, transport,
     A file is parsed by one task, so its records are spread round-robin over
     ``partitions`` tasks (default: the cluster's parallelism) before posting.
     """
-    files = read_objects(spark, inbox_root)
-    chosen = newest_file(files, inbox).cache()
-    picked = chosen.select("location").collect()
-    if not picked:
-        return spark.createDataFrame([], "record_no int, record_id string, payload string, status int, ok boolean")
+    chosen = newest_file(read_objects(spark, inbox_root), inbox)
     payloads = record_payloads(chosen, as_of).repartition(partitions or spark.sparkContext.defaultParallelism)
     sent = deliver(payloads, "payload", "record_no", transport, timeout=timeout, success=EVENT_SUCCESS)
     ledger = write_ledger(sent.select(*LEDGER_COLUMNS, "error"), ledger_path)
-    chosen.unpersist()
-    location = picked[0].location
-    move_into(spark, location, location.rsplit("/inbox/", 1)[0] + "/processed")
+    move_files(chosen.select(F.col("location").alias("source"), processed_path(F.col("location")).alias("target")))
     return ledger.select(*LEDGER_COLUMNS)
 
 
@@ -78,20 +63,23 @@ def retry_failed(spark: SparkSession, ledger_path: str, transport, merged_path:
                  timeout: float = 2.5, success=EVENT_SUCCESS) -> DataFrame:
     """Resend ledger rows that were not accepted; write the merged ledger with attempts and last status.
 
-    Without ``merged_path`` the merged ledger replaces the stored one (it is
+    The merged ledger can be retried again. Without ``merged_path`` it replaces the stored one (it is
     written once to the shared folder first, so nothing is re-sent).
     """
     ledger = spark.read.parquet(ledger_path)
-    failed = ledger.where(~F.col("ok"))
-    resent = deliver(failed.select("record_no", "record_id", "payload"), "payload", "record_no", transport,
+    if "attempts" not in ledger.columns:
+        ledger = ledger.withColumns({"attempts": F.lit(1), "last_status": F.col("status")})
+    resent = deliver(ledger.where(~F.col("ok")).select("record_no", "record_id", "payload"), "payload", "record_no", transport,
                      timeout=timeout, success=success)
     retried = resent.select("record_no", F.col("status").alias("retry_status"), F.col("ok").alias("retry_ok"))
+    sent_again = F.col("retry_ok").isNotNull()
     merged = ledger.join(retried, "record_no", "left").select(
         "record_no",
         "record_id",
-        F.when(F.col("retry_ok").isNull(), F.lit(1)).otherwise(F.lit(2)).alias("attempts"),
-        F.coalesce(F.col("retry_status"), F.col("status")).alias("last_status"),
+        (F.col("attempts") + sent_again.cast("int")).alias("attempts"),
+        F.when(sent_again, F.col("retry_status")).otherwise(F.col("last_status")).alias("last_status"),
         F.coalesce(F.col("retry_ok"), F.col("ok")).alias("ok"),
+        "payload",
     )
     if merged_path is None:
         return write_ledger(materialize(merged, "ledger-merge"), ledger_path, mode="overwrite")

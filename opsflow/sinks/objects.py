@@ -1,12 +1,8 @@
-"""Object operations on any Hadoop-compatible store (local, HDFS, S3A, ...): put, list, move.
-
-Used for the few steps that act on whole files rather than rows: placing
-an export file, and moving a consumed file out of its inbox.
-"""
+"""Operations on whole files of any Hadoop-compatible store (local, HDFS, S3A, ...)."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -15,37 +11,27 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def put_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write ``text`` (UTF-8) as the whole content of ``path``, replacing it."""
-    fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def make_dirs(spark: SparkSession, path: str) -> None:
+def is_folder(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
-    fs.mkdirs(hpath)
-
+    return bool(fs.getFileStatus(hpath).isDirectory())
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
 
+def list_files(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
+    """Location, size and modification time (in milliseconds) of the files that match a path pattern."""
+    fs, hpath = _fs(spark, pattern)
+    found = fs.globStatus(hpath) or []
+    return [(status.getPath().toString(), status.getLen(), status.getModificationTime()) for status in found if status.isFile()]
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.getFileStatus(hpath).isDirectory())
 
+def move_files(moves: DataFrame) -> None:
+    """Rename every ``source`` to its ``target`` (two path columns), one after the other on the driver.
 
-def move_into(spark: SparkSession, path: str, folder: str) -> str:
-    """Move one file into ``folder`` (created if needed), keeping its name; returns the new path."""
-    fs, src = _fs(spark, path)
-    _, dst_dir = _fs(spark, folder)
-    fs.mkdirs(dst_dir)
-    dst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst_dir, src.getName())
-    if not fs.rename(src, dst):
-        raise OSError(f"could not move {path} into {folder}")
-    return dst.toString()
+    A file that a stopped run has moved already is left alone; anything else that can't be moved is an error.
+    """
+    spark = moves.sparkSession
+    for row in moves.select("source", "target").toLocalIterator():
+        fs, source = _fs(spark, row.source)
+        _, target = _fs(spark, row.target)
+        fs.mkdirs(target.getParent())
+        if not fs.rename(source, target) and (fs.exists(source) or not fs.exists(target)):
+            raise OSError(f"could not move {row.source} to {row.target}")

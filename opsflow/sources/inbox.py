@@ -9,16 +9,45 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsflow.sinks.objects import list_files
 from opsflow.sources.delimited import delimited_records, named_fields
 
+INBOX_FILES = "exports/*/inbox/*"
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 INBOX_PATTERN = r"^exports/([^/]+)/"
 RECORD_COLUMNS = ["sys_id", "name", "asset_tag", "ip_address", "install_status", "op_team", "comments",
                   "sys_updated_on"]
 
 
+def read_objects(spark: SparkSession, root: str) -> DataFrame:
+    """The files in all inboxes under ``root``, empty ones included: path below ``root``, location, modified_at, content.
+
+    Only a query that uses ``content`` opens the files.
+    """
+    pattern = f"{root.rstrip('/')}/{INBOX_FILES}"
+    listed = list_files(spark, pattern)
+    # Spark's readers leave out files without content.
+    files = stored_objects(spark.createDataFrame([f for f in listed if not f[1]], "path string, length long, millis long").select(
+        "path", F.timestamp_millis("millis").alias("modificationTime"), F.lit(b"").alias("content")))
+    if any(length for _, length, _ in listed):
+        files = files.unionByName(stored_objects(spark.read.schema(FILE_SCHEMA).format("binaryFile").load(pattern)))
+    return files
+
+
+def stored_objects(files: DataFrame) -> DataFrame:
+    """Files read by Spark's ``binaryFile`` format, with columns like a stored object listing."""
+    return files.select(F.regexp_extract("path", r"(exports/.*)$", 1).alias("path"), F.col("path").alias("location"),
+                        F.col("modificationTime").alias("modified_at"), F.col("content").cast("string").alias("content"))
+
+
+def processed_path(path: Column) -> Column:
+    """Where a file of an inbox goes once it is done: the folder ``processed`` beside its inbox."""
+    return F.regexp_replace(path, r"(exports/[^/]+)/inbox/([^/]*)$", "$1/processed/$2")
+
+
 def with_inbox(listing: DataFrame, path_col: str = "path") -> DataFrame:
     """Add ``inbox``: the path segment after ``exports/``."""
     return listing.withColumn("inbox", F.regexp_extract(F.col(path_col), INBOX_PATTERN, 1))
@@ -29,11 +58,6 @@ def data_files(listing: DataFrame, path_col: str = "path") -> DataFrame:
     return listing.where(~F.col(path_col).endswith("/"))
 
 
-def file_name(path) -> F.Column:
-    """Last path segment."""
-    return F.substring_index(path, "/", -1)
-
-
 def inbox_status(listing: DataFrame, inboxes: Sequence[str]) -> DataFrame:
     """Per checked inbox: data files and status ``ready`` (1), ``backlog`` (more), ``empty`` (0), ``missing``.
 

@@ -9,6 +9,7 @@ can be combined with the split options.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,20 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict
     return reader.load()
 
 
+def read_in_even_slices(spark: SparkSession, url: str, table: str, column: str, cuts: Sequence[int], properties: dict | None = None) -> DataFrame:
+    """Read a table in one slice for each key range that ends at one of ``cuts``, and one for what lies beyond them.
+
+    ``opsflow.operators.slices.even_cuts`` finds cuts for slices of about equal size, from an earlier copy of the
+    table. Rows added since, and rows without a key, are read too.
+    """
+    ends = [f"{column} <= {cut}" for cut in cuts]
+    starts = [f"{column} > {cut}" for cut in cuts]
+    slices = [" AND ".join(part) for part in zip(starts, ends[1:], strict=False)]
+    if cuts:
+        slices = [f"{ends[0]} OR {column} IS NULL", *slices, starts[-1]]
+    return spark.read.jdbc(url, table, predicates=slices or ["1 = 1"], properties=properties or {})
+
+
 def read_query(spark: SparkSession, url: str, sql: str, properties: dict | None = None,
                split: Split | None = None) -> DataFrame:
     """Run ``sql`` at the database and return its rows (optionally split like a table)."""

@@ -22,8 +22,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from opsflow.operators import merge
 from opsflow.operators.alerts import current_tickets, labelled_alerts
 from opsflow.operators.relational import first_per_key
-from opsflow.sinks.objects import is_folder
+from opsflow.sinks.objects import is_folder, move_files
 from opsflow.sources.delimited import delimited_records
+from opsflow.sources.inbox import FILE_SCHEMA, INBOX_FILES, read_objects, stored_objects
 from opsflow.sources.tables import table_path
 
 LATENESS = "2 days"
@@ -136,20 +137,13 @@ def hourly_counts(events: DataFrame, state_path: str, checkpoint: str, lateness:
                   events.sparkSession, state_partitions)
 
 
-def consume_inbox(spark: SparkSession, inbox_root: str, out: str, checkpoint: str, archive_dir: str | None = None,
-                  pattern: str = "exports/*/inbox/*") -> None:
-    """Count the records of each export file as it arrives, exactly once; archive consumed files.
+def consume_inbox(spark: SparkSession, inbox_root: str, out: str, checkpoint: str, archive_dir: str | None = None) -> None:
+    """Count the records of each export file as it arrives, exactly once; then move consumed files to ``archive_dir``.
 
-    The file source's checkpoint is the record of what was consumed (the
-    archive move happens after commit and may lag one batch).
+    The table at ``out`` lists the files that are done. Those still in an inbox are moved after each run, so a run
+    that stopped before this step is made up for by the next.
     """
-    reader = spark.readStream.format("text").option("wholetext", "true")
-    if archive_dir:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    files = reader.load(f"{inbox_root.rstrip('/')}/{pattern}").select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"(exports/.*)$", 1).alias("path"),
-        F.col("value").alias("content"),
-    )
+    files = stored_objects(spark.readStream.format("binaryFile").schema(FILE_SCHEMA).load(f"{inbox_root.rstrip('/')}/{INBOX_FILES}"))
 
     def write(batch: DataFrame, _epoch: int) -> None:
         per_file = delimited_records(batch, "content", keep=("path",)).groupBy("path").agg(
@@ -162,3 +156,7 @@ def consume_inbox(spark: SparkSession, inbox_root: str, out: str, checkpoint: st
         merge_batch(out, result, ["path"])
 
     run_available(files.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+    write(read_objects(spark, inbox_root).where("content = ''"), 0)  # the stream leaves out files without content
+    if archive_dir:
+        left = read_objects(spark, inbox_root).join(merge.read_table(spark, out).select("path"), "path", "left_semi")
+        move_files(left.select(F.col("location").alias("source"), F.concat(F.lit(archive_dir + "/"), "path").alias("target")))

@@ -4,6 +4,7 @@ from table_checks import ODD, SF_MEDIUM, SF_SMALL, assert_same
 from opsflow.jobs import assets
 
 CASES = [
+    (assets.asset_register, assets.ASSET_REGISTER_SQL),
     (assets.scoped_items, assets.SCOPED_ITEMS_SQL),
     (assets.passing_offerings, assets.PASSING_OFFERINGS_SQL),
     (assets.app_criticality_rank, assets.APP_CRITICALITY_RANK_SQL),
