@@ -64,3 +64,21 @@ def alert_counts_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "alert_counts_hourly")
     streams.hourly_counts(streams.table_stream(spark, root, "alert_events"), f"{out}/counts", f"{out}/checkpoint")
     return merge.read_table(spark, f"{out}/counts").select("index_name", "window_start", "window_end", "events")
+
+
+def urgency_changes_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Every change in an alert identity's urgency, reported as alerts arrive, late ones included."""
+    out = run_dir(spark, "urgency_changes_stream")
+    streams.urgency_changes(streams.table_stream(spark, root, "alert_events"), f"{out}/changes", f"{out}/checkpoint")
+    return streams.read_urgency_changes(spark, f"{out}/changes")
+
+
+URGENCY_CHANGES_STREAM_SQL = """
+WITH a AS (SELECT DISTINCT event_id, ts, fields.urgency AS urgency,
+                  lower(fields.node_name) || ' ' || fields.objectName || ' ' || fields.monitorName AS node_identifier
+           FROM alert_events
+           WHERE index_name = 'ops_alerts' AND fields.short_desc IS NOT NULL AND fields.short_desc <> 'Heartbeat Check'),
+p AS (SELECT *, lag(urgency) OVER w AS previous_urgency, row_number() OVER w AS n FROM a WHERE node_identifier IS NOT NULL
+      WINDOW w AS (PARTITION BY node_identifier ORDER BY ts, event_id))
+SELECT node_identifier, event_id, ts, previous_urgency, urgency FROM p WHERE n > 1 AND urgency IS DISTINCT FROM previous_urgency
+"""

@@ -10,14 +10,21 @@ needs to hand over all its results, and they are passed on one by one.
 
 The client is built on the executors by an importable factory named in
 the ``transport`` option (``package.module:function``), called with the
-reader options; it must offer ``search(query, start, end)``, which yields
-the reply bodies of the slice.
+reader options.  It must offer ``search(query, start, end)``, which yields
+the reply bodies of the slice, or, if the service returns its results in
+limited pages, ``page(query, start, end, position)``, which returns the body
+of one page.  Pages are asked for until one is empty.  A request that
+fails is repeated, from the page it was for; the job fails if it keeps
+failing, so it never returns fewer results.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import importlib
+import json
+import time
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -25,6 +32,10 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 SEARCH_SCHEMA = "slice_start timestamp, slice_end timestamp, body string"
 
 
+#: Times that a failed request is sent, and seconds before the first repetition; the wait doubles each time.
+ATTEMPTS, WAIT = 5, 0.5
+
+
 class TimeSlice(InputPartition):
     def __init__(self, start: dt.datetime, end: dt.datetime):
         super().__init__((start, end))
@@ -47,6 +58,25 @@ def time_slices(start: dt.datetime, end: dt.datetime, seconds: int) -> list[Time
     return out
 
 
+def fetch_pages(client, query: str, start: dt.datetime, end: dt.datetime, wait: float = WAIT) -> Iterator[str]:
+    """The bodies of all pages with results."""
+    position = 0
+    while True:
+        for attempt in range(1, ATTEMPTS + 1):
+            try:
+                body = client.page(query, start, end, position)
+                found = len(json.loads(body)["results"])
+                break
+            except (OSError, ValueError, KeyError):  # no connection or no answer, a body cut off, an error reply
+                if attempt == ATTEMPTS:
+                    raise
+                time.sleep(wait * 2 ** (attempt - 1))
+        if not found:
+            return
+        yield body
+        position += found
+
+
 class SearchReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = dict(options)
@@ -58,7 +88,8 @@ class SearchReader(DataSourceReader):
     def read(self, partition: TimeSlice):
         module, _, name = self.options["transport"].partition(":")
         client = getattr(importlib.import_module(module), name)(self.options)
-        for body in client.search(self.options.get("query", ""), partition.start, partition.end):
+        asked = self.options.get("query", ""), partition.start, partition.end
+        for body in fetch_pages(client, *asked) if hasattr(client, "page") else client.search(*asked):
             yield (partition.start, partition.end, body)
 
 

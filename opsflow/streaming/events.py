@@ -14,10 +14,15 @@ a stream are written.
 
 from __future__ import annotations
 
+import bisect
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from opsflow.operators import merge
 from opsflow.operators.alerts import current_tickets, labelled_alerts
@@ -160,3 +165,58 @@ def consume_inbox(spark: SparkSession, inbox_root: str, out: str, checkpoint: st
     if archive_dir:
         left = read_objects(spark, inbox_root).join(merge.read_table(spark, out).select("path"), "path", "left_semi")
         move_files(left.select(F.col("location").alias("source"), F.concat(F.lit(archive_dir + "/"), "path").alias("target")))
+
+
+# What is kept of each identity's alerts: its recent ones in order, and whether older ones were let go.
+_ALERTS_KEPT = "times array<long>, ids array<long>, urgencies array<string>, let_go boolean"
+_URGENCIES = "node_identifier string, event_id long, micros long, previous_urgency string, urgency string, changed boolean"
+
+
+def _compare_urgencies(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Put new alerts in their place among the identity's recent ones; compare each, and the one that follows it, anew."""
+    times, ids, urgencies, let_go = state.get if state.exists else ([], [], [], False)
+    alerts = list(zip(times, ids, urgencies, strict=True))
+    known = {event for _, event, _ in alerts}
+    oldest = alerts[0][:2] if let_go else (float("-inf"), 0)
+    touched = set()
+    for batch in batches:
+        for alert in zip(batch["micros"].tolist(), batch["event_id"].tolist(), batch["urgency"].tolist(), strict=True):
+            if alert[1] not in known and alert[:2] > oldest:
+                known.add(alert[1])
+                touched.add(alert[1])
+                alerts.append(alert)
+    alerts.sort(key=lambda a: a[:2])
+    found = []
+    for before, alert in zip([None, *alerts], alerts, strict=False):
+        if alert[1] in touched or (before and before[1] in touched):
+            found.append((*key, alert[1], alert[0], before and before[2], alert[2], bool(before) and before[2] != alert[2]))
+    first = max(bisect.bisect_left([a[0] for a in alerts], state.getCurrentWatermarkMs() * 1000) - 1, 0)
+    times, ids, urgencies = (list(part) for part in zip(*alerts[first:], strict=True)) if alerts else ([], [], [])
+    state.update((times, ids, urgencies, bool(let_go or first)))
+    yield pd.DataFrame(found, columns=["node_identifier", "event_id", "micros", "previous_urgency", "urgency", "changed"])
+
+
+def urgency_changes(events: DataFrame, out: str, checkpoint: str, lateness: str = "3 days", state_partitions: int | None = None) -> None:
+    """Report every alert whose urgency differs from that of its identity's alert just before it.
+
+    The state holds each identity's alerts of the last ``lateness`` of event time and the one before them. A late
+    alert is put in its place there, and the alert after it is compared again. Each micro-batch writes only what it
+    compared, to a folder of its own, which a repeated batch replaces; ``read_urgency_changes`` takes the latest word
+    on each alert.
+    """
+    alerts = labelled_alerts(events).where(F.col("node_identifier").isNotNull()).withWatermark("ts", lateness).select(
+        "node_identifier", "event_id", "ts", F.unix_micros("ts").alias("micros"), "urgency")
+    compared = alerts.groupBy("node_identifier").applyInPandasWithState(
+        _compare_urgencies, _URGENCIES, _ALERTS_KEPT, "update", GroupStateTimeout.NoTimeout)
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/batch={epoch}")
+
+    run_available(compared.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint),
+                  events.sparkSession, state_partitions)
+
+
+def read_urgency_changes(spark: SparkSession, out: str) -> DataFrame:
+    """The changes of urgency that hold after all batches so far."""
+    latest = first_per_key(spark.read.parquet(out), ["event_id"], [F.col("batch").desc()])
+    return latest.where("changed").select("node_identifier", "event_id", F.timestamp_micros("micros").alias("ts"), "previous_urgency", "urgency")

@@ -12,6 +12,7 @@ CASES = [
     (streams.dedup_events_stream, streams.DEDUP_EVENTS_STREAM_SQL),
     (streams.export_events_stream, streams.EXPORT_EVENTS_STREAM_SQL),
     (streams.latest_alerts_stream, streams.LATEST_ALERTS_STREAM_SQL),
+    (streams.urgency_changes_stream, streams.URGENCY_CHANGES_STREAM_SQL),
     (streams.alert_counts_hourly_stream, events.ALERT_COUNTS_HOURLY_SQL),
 ]
 
@@ -60,3 +61,14 @@ def test_restart_neither_repeats_nor_loses(spark, scratch_dir, root):
     assert_same(spark.read.parquet(f"{scratch_dir}/out"), streams.DEDUP_EVENTS_STREAM_SQL, root)
     assert_same(merge.read_table(spark, f"{scratch_dir}/state").select("node_identifier", "event_id", "ts", "dv_number"),
                 streams.LATEST_ALERTS_STREAM_SQL, root)
+
+
+def test_late_alerts_take_back_changes(spark, scratch_dir):
+    """One arriving piece of the events at a time, each piece after a restart."""
+    land = f"{scratch_dir}/landing"
+    os.makedirs(land)
+    for i, chunk in enumerate(_arrival_chunks(ODD, 5)):
+        pq.write_table(chunk, f"{land}/alert_events-{i}.parquet")
+        stream = spark.readStream.schema(spark.read.parquet(land).schema).parquet(land)
+        stream_ops.urgency_changes(stream, f"{scratch_dir}/out", f"{scratch_dir}/progress")
+    assert_same(stream_ops.read_urgency_changes(spark, f"{scratch_dir}/out"), streams.URGENCY_CHANGES_STREAM_SQL, ODD)
