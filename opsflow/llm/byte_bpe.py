@@ -26,6 +26,8 @@ from opsflow.llm.words import byte_slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of a chunk, and how many more it shares with the next one.
 CHUNK, OVERLAP = 32_768, 512
+#: Bytes of text that a task holds as Python objects at a time.
+SLICE = 2 << 20
 #: A pre-token that ends closer than this to the end of a chunk might have been longer.
 _LOOK_AHEAD = 3
 
@@ -38,7 +40,7 @@ def load_encoding(ranks: str, pattern: str = PATTERN) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={})
 
 
-@functools.lru_cache(maxsize=1 << 18)
+@functools.lru_cache(maxsize=1 << 15)
 def _piece_ids(ranks: str, pattern: str, piece: str) -> tuple[int, ...]:
     return tuple(load_encoding(ranks, pattern).encode_ordinary(piece))
 
@@ -79,7 +81,7 @@ def stitch(parts: list[dict], ranks: str, pattern: str = PATTERN, chunk: int = C
 def _encode(batches: Iterator[pa.RecordBatch], ranks: str, pattern: str) -> Iterator[pa.RecordBatch]:
     encoding = load_encoding(ranks, pattern)
     for batch in batches:
-        for part in byte_slices(batch, "text"):
+        for part in byte_slices(batch, "text", SLICE):
             ids = [encoding.encode_ordinary(text) for text in pc.fill_null(part.column("text"), "").to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(ids, pa.list_(pa.int32()))], ["row", "ids"])
 
@@ -99,7 +101,7 @@ def _cut(batches: Iterator[pa.RecordBatch], chunk: int, overlap: int) -> Iterato
 
 def _encode_chunks(batches: Iterator[pa.RecordBatch], ranks: str, pattern: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in byte_slices(batch, "text", 1 << 20):
+        for part in byte_slices(batch, "text", SLICE // 4):
             found = [split_chunk(text, start, last, ranks, pattern) for text, start, last in zip(
                 *(part.column(c).to_pylist() for c in ("text", "start", "last")), strict=True)]
             columns = [pa.array([f["bounds"] for f in found], pa.list_(pa.int64())),
@@ -144,8 +146,9 @@ def encode(docs: DataFrame, ranks: str, pattern: str = PATTERN, chunk: int = CHU
 def _decode(batches: Iterator[pa.RecordBatch], ranks: str) -> Iterator[pa.RecordBatch]:
     encoding = load_encoding(ranks)
     for batch in batches:
-        texts = [encoding.decode_bytes(ids) for ids in pc.fill_null(batch.column("ids"), []).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("ids"), pa.array(texts, pa.binary())], ["row", "ids", "decoded"])
+        for part in byte_slices(batch, "ids", SLICE // 4):
+            texts = [encoding.decode_bytes(ids) for ids in pc.fill_null(part.column("ids"), []).to_pylist()]
+            yield pa.RecordBatch.from_arrays([part.column("row"), part.column("ids"), pa.array(texts, pa.binary())], ["row", "ids", "decoded"])
 
 
 def decode(tokens: DataFrame, ranks: str) -> DataFrame:

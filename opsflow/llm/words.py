@@ -16,13 +16,15 @@ import pyarrow.compute as pc
 
 
 def byte_slices(batch: pa.RecordBatch, column: str, limit: int = 16 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose ``column`` holds about ``limit`` bytes, one row at least.
+    """Cut a batch into runs of rows whose ``column`` holds about ``limit`` bytes (or numbers, if of lists), one row at least.
 
     Bounds the memory of a step when many long texts arrive together.
     """
     if not batch.num_rows:
         return
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    values = batch.column(column)
+    length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    sizes = np.cumsum(pc.fill_null(length(values), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     first = 0
     while first < len(sizes):
         before = sizes[first - 1] if first else 0
@@ -75,7 +77,7 @@ class TokenCache:
     ``limit`` words, so its memory is bounded whatever the corpus holds.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 1_500_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 500_000):
         self.encode, self.limit = encode, limit
         self._clear()
 
