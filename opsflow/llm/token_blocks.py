@@ -152,12 +152,12 @@ def token_ids(texts: pa.Array, tokenizer: str, end_id: int) -> tuple[np.ndarray,
     """Ids of all texts, each followed by ``end_id``, and how many each text has.
 
     For a tokenizer whose pieces never cross white space and that ignores case: every distinct word is encoded
-    once. Sentence signs after a letter or digit are pieces of their own and are cut off first, which leaves
-    fewer distinct words. Texts that may hold a special token keep their case.
+    once. Sentence signs after a plain letter or digit are pieces of their own and are cut off first, which leaves
+    fewer distinct words. Other letters may end in a mark that joins the sign. Texts that may hold a special token keep their case.
     """
     texts = pc.fill_null(texts, "")
     lowered = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
-    spaced = pc.replace_substring_regex(lowered, r"([\p{L}\p{N}])([,.;:!?\n])", r"\1 \2")
+    spaced = pc.replace_substring_regex(lowered, r"([a-z0-9])([,.;:!?\n])", r"\1 \2")
     lists = pc.split_pattern(pc.replace_substring(spaced, "\n", " "), " ")
     bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
     coded = lists.flatten().dictionary_encode()

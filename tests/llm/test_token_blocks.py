@@ -50,6 +50,15 @@ def test_ids_equal_those_of_whole_texts():
         tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for t in TEXTS]
 
 
+def test_signs_after_every_kind_of_letter():
+    """Some letters end in a mark once normalised, which joins the sign after it."""
+    letters = [chr(c) for c in range(0x80, 0x10000) if chr(c).isalnum()]
+    texts = [f"a{letter}{sign} b" for letter in letters for sign in ".,!"]
+    ids, _ = token_ids(pa.array(texts), TOKENIZER, 2)
+    expected = Tokenizer.from_file(TOKENIZER).encode_batch(texts, add_special_tokens=False)
+    assert ids.tolist() == [i for e in expected for i in [*e.ids, 2]]
+
+
 def test_documents_come_back_in_order(spark, scratch_dir):
     tokenizer = Tokenizer.from_file(TOKENIZER)
     rows = [(i * 7 % 50, TEXTS[i % len(TEXTS)], "x") for i in range(50)] + [(None, "no id", "x"), (3, "again", "x"), (3, "again", "x")]
