@@ -120,12 +120,13 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, short_docs:
     doc_id and text count as one document. Columns n_lines and n_dropped of ``docs`` are replaced.
     """
     places = repeated_lines(docs, min_chars, short_docs).select("places", F.struct("doc", "text_hash").alias("of"))
-    lines = F.split("text", "\n")
+    names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"), F.struct(_doc(), F.xxhash64("text").alias("text_hash")).alias("of"))
+    text = F.col("row.text")
+    lines = F.split(text, "\n")
     dropped = F.coalesce("places", F.array().cast("array<int>"))
     kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains(dropped, i)), "\n")
-    joined = docs.drop("n_lines", "n_dropped").withColumn("of", F.struct(_doc(), F.xxhash64("text").alias("text_hash"))).join(places, "of", "left")
-    names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    return joined.select(
-        *(F.when(F.col("places").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else F.col(f"`{c}`") for c in names),
-        F.coalesce(F.when(F.col("text").isNotNull(), F.size(lines)), F.lit(0)).cast("long").alias("n_lines"),
+    return rows.join(places, "of", "left").select(
+        *(F.when(F.col("places").isNull(), text).otherwise(kept).alias("text") if c == "text" else F.col(f"row.`{c}`") for c in names),
+        F.coalesce(F.when(text.isNotNull(), F.size(lines)), F.lit(0)).cast("long").alias("n_lines"),
         F.size(dropped).cast("long").alias("n_dropped"))

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsflow.operators.relational import bounded_broadcast
 from opsflow.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -85,7 +86,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_rep
             .where((F.col("below") <= F.col("draw")) & (F.col("draw") < F.col("below") + F.col("range_size")))
             .select("of", F.col("range").alias("edge"), F.col("below").alias("edge_below")))
     plans = plans.join(edge.withColumnRenamed("of", "edge_of"), F.col("of").eqNullSafe(F.col("edge_of")), "left").drop("edge_of")
-    placed = ranged.join(plans, F.col("source").eqNullSafe(F.col("of")))
+    # One row for each source: sent to all tasks if there are not very many, so that no source meets in one task.
+    placed = ranged.join(bounded_broadcast(materialize(plans, "mixing-plans")), F.col("source").eqNullSafe(F.col("of")))
 
     at_edge = F.col("range") == F.col("edge")
     in_order = Window.partitionBy("source").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -109,6 +111,7 @@ def draw_mix(docs: DataFrame, **options) -> DataFrame:
     taken = mix_sources(docs, **options).where("taken > 0").groupBy(by_row.alias("of")).agg(
         F.max("size").alias("size_of"), F.max("taken").alias("taken_of"))
     nearer = (2 * (F.col("taken_of") % F.col("size_of")) > F.col("size_of")).cast("int")
-    readings = F.array_repeat("text", F.floor(F.col("taken_of") / F.col("size_of")).cast("int") + nearer)
-    joined = docs.withColumn("of", F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))).join(taken, "of")
-    return joined.withColumn("text", F.explode(readings)).select(*(F.col(f"`{c}`") for c in docs.columns))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
+                       F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash")).alias("of"))
+    readings = F.array_repeat("row", F.floor(F.col("taken_of") / F.col("size_of")).cast("int") + nearer)
+    return rows.join(taken, "of").select(F.explode(readings).alias("row")).select("row.*")

@@ -69,6 +69,12 @@ def test_short_lines_of_many_documents(spark):
     assert found == {0: rows[0][1], **{i: f"\nYes.\n{i}" if i < 9 else f"\n{i}" for i in range(1, 12)}, 20: rows[-1][1]}
 
 
+def test_clashing_names(spark):
+    line = "a line that is long enough to count"
+    docs = spark.createDataFrame([(1, line, "o", "p"), (2, line + "\nb", "o", "p")], "doc_id long, text string, of string, places string")
+    assert sorted(map(tuple, drop_repeated_lines(docs).collect())) == [(1, line, "o", "p", 1, 0), (2, "b", "o", "p", 2, 1)]
+
+
 def test_pairs_in_large_groups(spark):
     rng = random.Random(3)
     head, tail = "the same start of every line ", " and the same end"

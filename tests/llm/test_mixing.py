@@ -68,6 +68,8 @@ def test_drawn_texts_are_whole(spark):
     rng = random.Random(8)
     rows = [(i, f"{i}" + " word" * rng.randint(20, 400), "abc"[i % 3]) for i in range(90)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    named = docs.selectExpr("*", "doc_id AS of", "'x' AS taken_of")  # names that the draw uses itself
+    assert {(r.of, r.taken_of) for r in draw_mix(named).collect()} <= {(i, "x") for i in range(90)}
     drawn = draw_mix(docs).collect()
     assert {tuple(r) for r in drawn} <= set(rows)
     for source, target in {(r.source, r.target) for r in mix_sources(docs).collect()}:
