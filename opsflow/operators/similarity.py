@@ -2,16 +2,15 @@
 
 Each distinct text becomes a set of word 3-gram shingles; ``k`` seeded
 64-bit hashes give its MinHash signature; the signature is cut into bands,
-and texts whose band values agree in any band are linked.  Instead of
-joining texts pairwise inside a band (quadratic in a popular band), every
-text of a shared band is linked to that band's smallest text (a star), and
-clusters are the connected components of those links.  Everything is native Spark expressions plus the
-iterative component job.
+and texts whose band values agree in any band may be similar.  Instead of
+comparing all pairs of a band (quadratic in a popular one), every text is
+compared with the band's first few texts.  Those that share enough shingles
+are linked, and clusters are the connected components of these links.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsflow.operators.graph import connected_components
@@ -20,6 +19,10 @@ from opsflow.session import materialize
 SHINGLE_WORDS = 3
 BANDS = 8
 ROWS_PER_BAND = 4
+# Share of common shingles (Jaccard similarity) that a link needs.
+SIMILARITY = 0.5
+# Texts of a band that the others are compared with.
+PIVOTS = 6
 
 
 def normalized_words(text: Column) -> Column:
@@ -58,8 +61,20 @@ def band_keys(signature: Column, bands: int = BANDS, rows: int = ROWS_PER_BAND)
                                           F.xxhash64(F.slice(signature, b * rows + 1, rows)).cast("string")))
 
 
-def text_clusters(texts: DataFrame, text_col: str, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
-    """``(text, text_id, cluster)`` for each distinct non-empty text; ``cluster`` is the smallest text id in it."""
+def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs`` (text_id, rep) whose ``sets`` (text_id, _sh) have a Jaccard similarity of ``similarity`` or more."""
+    hashed = sets.select("text_id", F.transform("_sh", lambda s: F.xxhash64(s)).alias("_one"))
+    both = pairs.join(hashed, "text_id").join(hashed.select(F.col("text_id").alias("rep"), F.col("_one").alias("_other")), "rep")
+    shared = F.size(F.array_intersect("_one", "_other"))
+    return both.where(shared >= similarity * (F.size("_one") + F.size("_other") - shared)).select("text_id", "rep")
+
+
+def text_clusters(texts: DataFrame, text_col: str, bands: int = BANDS, rows: int = ROWS_PER_BAND,
+                  similarity: float = SIMILARITY) -> DataFrame:
+    """``(text, text_id, cluster)`` for each distinct non-empty text; ``cluster`` is the smallest text id in it.
+
+    Each text of a cluster shares ``similarity`` or more of its word triples with another one of it.
+    """
     distinct = texts.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull()).distinct()
     words = distinct.select("text", normalized_words(F.col("text")).alias("_words")).where(F.col("_words") != "")
     sets = words.select("text", shingles(F.col("_words")).alias("_sh"),
@@ -70,9 +85,10 @@ def text_clusters(texts: DataFrame, text_col: str, bands: int = BANDS, rows: int
     # A band value held by one text links nothing: keep only shared band values.
     shared = keyed.groupBy("band").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("band")
     links = materialize(keyed.join(shared, "band", "left_semi"), "text-bands")
-    # Each shared band links its texts to the band's smallest text (a star, never all pairs).
-    stars = links.groupBy("band").agg(F.min("text_id").alias("rep"))
-    edges = links.join(stars, "band").where(F.col("text_id") != F.col("rep")).select("text_id", "rep")
+    place = F.row_number().over(Window.partitionBy("band").orderBy("text_id"))
+    pivots = links.withColumn("_place", place).where(F.col("_place") <= PIVOTS).select("band", F.col("text_id").alias("rep"))
+    pairs = links.join(pivots, "band").where(F.col("text_id") > F.col("rep")).select("text_id", "rep").distinct()
+    edges = similar_pairs(pairs, sets, similarity)
     # Only linked texts need the component rounds; every other text is a cluster of its own.
     comps = connected_components(edges, "text_id", "rep")
     out = sets.select("text", "text_id").join(comps, sets["text_id"] == comps["node_id"], "left")

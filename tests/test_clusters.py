@@ -1,4 +1,5 @@
 import random
+import re
 from collections import defaultdict
 
 from table_checks import ODD, SF_MEDIUM
@@ -53,3 +54,15 @@ def test_held_out_perturbations_land_with_their_source(spark):
     assert joined >= 0.95 * len(pairs)
     distinct_clusters = len({got[a] for a, _ in pairs})
     assert distinct_clusters >= 0.9 * len(pairs)
+
+
+def test_every_text_of_a_cluster_is_similar_to_another(spark):
+    clusters = defaultdict(list)
+    for r in text_clusters(spark.read.parquet(f"{SF_MEDIUM}/alert_events.parquet").selectExpr("fields.full_desc AS t"), "t").collect():
+        words = re.sub(r"[\W_]+", " ", r.text.lower()).split()
+        clusters[r.cluster].append({tuple(words[i:i + 3]) for i in range(max(len(words) - 2, 1))})
+    joined = [sets for sets in clusters.values() if len(sets) > 1]
+    assert joined
+    for sets in joined:
+        for i, one in enumerate(sets):
+            assert any(len(one & other) >= 0.5 * len(one | other) for j, other in enumerate(sets) if i != j)
