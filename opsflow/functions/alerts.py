@@ -51,10 +51,6 @@ def parse_ticket_time(text: Column, fmt: str = TICKET_TIME_FORMAT) -> Column:
     return F.try_to_timestamp(text, F.lit(fmt))
 
 
-def epoch_micros(ts: Column) -> Column:
-    return F.unix_micros(ts)
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds as a double."""
     return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(1_000_000.0)

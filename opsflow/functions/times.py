@@ -48,12 +48,6 @@ def format_time(ts: Column, style: str) -> Column:
     return F.date_format(ts, TIME_FORMATS.get(style, style))
 
 
-def in_window(ts: Column, start: Column, end: Column | None = None) -> Column:
-    """Half-open ``[start, end)``, or ``ts >= start`` without an end; NULL never matches."""
-    cond = ts >= start
-    return cond & (ts < end) if end is not None else cond
-
-
 def replay_start(as_of: dt.datetime, checkpoint: dt.datetime, replay: bool = True, days: int = 7) -> dt.datetime:
     """Start of an incremental window.
 

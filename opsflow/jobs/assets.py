@@ -333,14 +333,15 @@ FROM config_items i LEFT JOIN servers s ON s.item_id = i.item_id
 def decode_service_level(spark: SparkSession, root: str) -> DataFrame:
     """Service level of every item, by its code, and of every offering, by its exact name, from the shared code list.
 
-    Returns record (``item`` or ``offering``), id, value (the code or name) and service_level, NULL where the code
-    list has no entry.
+    Returns record (``item`` or ``offering``), id, value (the code or name) and service_level. Where the code list has no
+    entry, that is NULL for an item, and the name itself for an offering.
     """
     t = Tables(spark, root)
     items = t.config_items.select(F.lit("item").alias("record"), F.col("item_id").alias("id"), F.col("service_level").alias("value"))
     offerings = t.offerings.select(F.lit("offering").alias("record"), F.col("offering_id").alias("id"), F.col("name").alias("value"))
     return ops.decode_codes(items, "value", t.choices, "config_items", "service_level", "service_level").unionByName(
-        ops.decode_codes(offerings, "value", t.choices, "offerings", "name", "service_level"))
+        ops.decode_codes(offerings, "value", t.choices, "offerings", "name", "service_level").withColumn(
+            "service_level", F.coalesce("service_level", "value")))
 
 
 DECODE_SERVICE_LEVEL_SQL = """
@@ -349,7 +350,7 @@ SELECT 'item' AS record, i.item_id AS id, i.service_level AS value, c.label AS s
 FROM config_items i
 LEFT JOIN levels c ON c.table_name = 'config_items' AND c.element = 'service_level' AND c.value = i.service_level
 UNION ALL
-SELECT 'offering', o.offering_id, o.name, c.label
+SELECT 'offering', o.offering_id, o.name, COALESCE(c.label, o.name)
 FROM offerings o LEFT JOIN levels c ON c.table_name = 'offerings' AND c.element = 'name' AND c.value = o.name
 """
 

@@ -11,12 +11,11 @@ from opsflow.functions.alerts import (
     alert_detail,
     alert_identity,
     alert_summary,
-    field,
-    host_key,
     is_alert,
     parse_ticket_time,
 )
 from opsflow.operators.relational import first_per_key
+from opsflow.session import materialize
 
 # The 26 values an alert event carries in its ``fields`` struct.
 ALERT_FIELDS = [
@@ -87,13 +86,8 @@ def lookup_tickets(alerts: DataFrame, tickets: DataFrame, key: str = "node_ident
     """Attach the current ticket of each alert's identity; alerts without one keep NULL ticket columns.
 
     The ticket side is one row per identity, so the join never multiplies
-    alerts; a hot identity on the alert side is split by adaptive skew
-    handling.
+    alerts.  It is written before the join: Spark can split a hot identity on
+    the alert side only if the other side doesn't come from a window.
     """
-    cur = current_tickets(tickets, key).select(F.col(key).alias("_ticket_key"), *outputs)
+    cur = materialize(current_tickets(tickets, key).select(F.col(key).alias("_ticket_key"), *outputs), "current-tickets")
     return alerts.join(cur, alerts[key] == cur["_ticket_key"], "left").drop("_ticket_key")
-
-
-def node_keys(events: DataFrame, column=None) -> DataFrame:
-    """Add ``node``: host key of the alert's node name."""
-    return events.withColumn("node", host_key(column if column is not None else field("node_name")))

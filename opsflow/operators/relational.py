@@ -39,14 +39,6 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], r
     return df.withColumn(rank_col, F.row_number().over(window)).where(F.col(rank_col) == 1).drop(rank_col)
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str) -> DataFrame:
-    """Newest row per key by ``ts``, ties by higher ``tiebreak``; NULL keys dropped."""
-    non_null = df
-    for key in keys:
-        non_null = non_null.where(F.col(key).isNotNull())
-    return first_per_key(non_null, keys, [F.col(ts).desc(), F.col(tiebreak).desc()])
-
-
 def newest_n(df: DataFrame, n: int, ts: str, tiebreak: str) -> DataFrame:
     """The ``n`` newest rows (a top-k: planned as TakeOrderedAndProject)."""
     return df.orderBy(F.col(ts).desc(), F.col(tiebreak).desc()).limit(n)
@@ -83,8 +75,3 @@ def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def preview_rows(df: DataFrame, n: int, offset: int = 0) -> DataFrame:
     """``n`` rows after skipping ``offset`` (a preview: which rows is not promised without an order)."""
     return df.offset(offset).limit(n) if offset else df.limit(n)
-
-
-def filter_present(df: DataFrame, column: str) -> DataFrame:
-    """Rows whose column is not NULL (after an outer join: rows that found a match)."""
-    return df.where(F.col(column).isNotNull())

@@ -33,10 +33,15 @@ def windowed_distinct_counts(df: DataFrame, keys: Sequence[str], ts: str, width:
                              distinct_col: str, name: str = "events") -> DataFrame:
     """Distinct ``distinct_col`` per key and time window ``[start, start + width)``.
 
-    Windows are aligned to the epoch; with ``slide`` they overlap.
+    Windows are aligned to the epoch; with ``slide`` they overlap.  Then rows with equal ``distinct_col`` must have
+    equal times: they are counted once for each step of ``slide``, which ``width`` is a multiple of, and the few
+    counts are added up for each window.
     """
-    win = F.window(F.col(ts), width, slide) if slide else F.window(F.col(ts), width)
-    out = df.groupBy(*keys, win.alias("w")).agg(F.count_distinct(F.col(distinct_col)).alias(name))
+    steps = df.groupBy(*keys, F.window(F.col(ts), slide or width).alias("w")).agg(F.count_distinct(F.col(distinct_col)).alias(name))
+    out = steps
+    if slide:
+        started = steps.select(*keys, F.timestamp_micros(F.unix_micros("w.start")).alias("_step"), name)
+        out = started.groupBy(*keys, F.window("_step", width, slide).alias("w")).agg(F.sum(name).alias(name))
     return out.select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), name)
 
 

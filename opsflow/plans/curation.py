@@ -42,6 +42,7 @@ from opsflow.operators.assets import (
     tier_relations,
 )
 from opsflow.operators.relational import bounded_broadcast, first_per_key
+from opsflow.session import materialize
 
 CURATED_COLUMNS = [
     "item_id", "created_at", "updated_at", "name", "asset_tag", "op_team", "service", "application",
@@ -114,9 +115,10 @@ def curate_items(items: DataFrame, relations: DataFrame, apps: DataFrame, offeri
     Relations meet the parent summaries on parent id, then are reduced per
     child with partial (map-side) aggregation before the shuffle on child id,
     so the only relation-sized shuffle is the one by parent id.  The reduced
-    rows then meet the items in scope.
+    rows then meet the items in scope.  The summaries are written first, as
+    Spark can't split a hot parent while they come from an aggregation.
     """
-    parents = parent_summaries(relations, apps, offerings, services, links, groups, rules)
+    parents = materialize(parent_summaries(relations, apps, offerings, services, links, groups, rules), "parent-summaries")
     rel = relations.select(F.col("child_id"), F.col("parent_id"))
     enriched = rel.join(parents, "parent_id", "left")
 

@@ -11,7 +11,6 @@ and each post carries an idempotency key the receiver can use.
 
 from __future__ import annotations
 
-import json
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator
@@ -94,11 +93,3 @@ def write_ledger(ledger: DataFrame, path: str, mode: str = "errorifexists") -> D
     """Write the ledger once and return a read of it (a second action must not resend)."""
     ledger.write.mode(mode).parquet(path)
     return ledger.sparkSession.read.parquet(path)
-
-
-def failed_entries(ledger: DataFrame) -> DataFrame:
-    return ledger.where(~F.col("ok"))
-
-
-def to_json_text(value) -> str:
-    return json.dumps(value, ensure_ascii=False)

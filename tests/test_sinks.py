@@ -78,3 +78,13 @@ def test_backfill_rerun_replaces_only_its_month(spark, scratch_dir):
     after = {r.month: r.n for r in spark.read.parquet(path).groupBy("month").agg(F.count("*").alias("n")).collect()}
     assert {m: n for m, n in after.items() if m != one} == {m: n for m, n in before.items() if m != one}
     assert after.get(one, 0) <= before[one]
+
+
+def test_json_copies_never_overwrite(spark, scratch_dir):
+    from opsflow.sinks.files import snapshot_table
+
+    rows = spark.createDataFrame([(1, "é\n"), (2, None)], "id long, name string")
+    path = snapshot_table(rows, scratch_dir + "/copy", "json")
+    assert sorted(map(tuple, spark.read.schema(rows.schema).json(path).collect())) == [(1, "é\n"), (2, None)]
+    with pytest.raises(Exception, match="already exists"):
+        snapshot_table(rows, path, "json")
