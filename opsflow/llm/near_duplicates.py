@@ -14,13 +14,12 @@ no link is lost.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsflow.llm.words import byte_slices, owners, split_words
@@ -34,8 +33,8 @@ BANDS, BAND_ROWS = 25, 5
 COORDINATES = BANDS * BAND_ROWS
 #: A larger group of a band is not compared pair by pair, but with so many pivots first.
 SMALL_GROUP, PIVOTS = 24, 4
-#: Sets of elements meet by their sizes in steps of this factor.
-SIZE_STEP = 1.05
+#: Sets whose elements are counted to tell usual elements from rare ones, and how many usual ones are told apart.
+SAMPLED_SETS, USUAL = 1000, 100_000
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -164,37 +163,57 @@ def _central_members(groups: DataFrame, n: int) -> DataFrame:
         "key", F.col("node").alias("pivot"))
 
 
+def _usual_elements(sets: DataFrame) -> np.ndarray:
+    """Elements that several of ``SAMPLED_SETS`` sets (node, items) have, the most frequent last, at most ``USUAL``."""
+    sampled = sets.orderBy(F.xxhash64("node"), "node").limit(SAMPLED_SETS).select(F.explode("items").alias("item"))
+    usual = sampled.groupBy("item").agg(F.count("*").alias("n")).where("n > 1").orderBy(F.desc("n"), "item").limit(USUAL)
+    return np.array([r.item for r in usual.collect()][::-1], np.int64)
+
+
+def rarest_elements(bounds: np.ndarray, items: np.ndarray, usual: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The first elements of each set in an order common to all, ``usual`` ones last: where they begin, and which.
+
+    They are one more than the set may have without a similar set having them too. So the first element that two
+    similar sets share is among those of both.
+    """
+    known = np.argsort(usual)
+    at = np.minimum(np.searchsorted(usual, items, sorter=known), max(len(usual) - 1, 0))
+    place = np.where(usual[known[at]] == items, known[at] + 1, 0) if len(usual) else np.zeros(len(items), np.int64)
+    owner, sizes = owners(bounds), np.diff(bounds)
+    items = items[np.lexsort((items, place, owner))]
+    wanted = np.where(sizes > 0, sizes - np.ceil(sizes * similarity - 1e-6).astype(np.int64) + 1, 0)
+    first = np.arange(len(items)) - bounds[:-1][owner] < wanted[owner]
+    return np.concatenate([[0], np.cumsum(wanted)]), items[first]
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], usual: np.ndarray, similarity: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in byte_slices(batch, "items", 1 << 20):
+            lists = part.column("items")
+            bounds = lists.offsets.to_numpy().astype(np.int64)
+            starts, items = rarest_elements(bounds - bounds[0], lists.flatten().to_numpy(zero_copy_only=False), usual, similarity)
+            rare = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(items))
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(c) for c in ("node", "class", "outside")), pa.array(np.diff(bounds)), rare], ["node", "class", "outside", "n", "items"])
+
+
 def _sharing_rare_elements(members: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
     """Pairs (node, pivot) of ``members`` (node, class, outside) that may be similar: all similar ones are among them.
 
     Pairs are of different classes, with a node that is ``outside``. Two sets of n and m elements and similarity s
-    share s / (1 + s) * (n + m) elements or more, so one of n elements lacks only a few of them. Among its rarest
-    elements, one more than it may lack, is one of the other set. Sets meet by these elements and by a step of the
-    other set's size.
+    share s / (1 + s) * (n + m) elements or more, so each lacks only a few of the other's. They meet by the first
+    element that they share in an order of all elements, which has as few before it in either set. The order puts
+    elements last that many sets of a sample have. It decides how many pairs are compared, not which are found.
     """
-    def lacking(n: Column, m: Column) -> Column:
-        return n - F.ceil((n + m) * (similarity / (1 + similarity)) - 1e-6)
-
-    def step(n: Column) -> Column:
-        return F.floor(F.log(n) / math.log(SIZE_STEP)).cast("int")
-
-    n, place = F.col("n"), F.col("place")
-    least = F.ceil(n * similarity - 1e-6)
-    sets = materialize(members.join(items, "node").withColumn("n", F.size("items")), "near-sets")
-    each = sets.select("node", "class", "n", step(n).alias("step"), F.explode("items").alias("item"))
-    counts = materialize(each.groupBy("item").agg(F.count("*").alias("count"), F.min("node").alias("node")), "near-counts")
-    # Elements that no other member has come first. A set with more of them than it may lack is like no other.
-    single = counts.where("count = 1").groupBy("node").agg(F.count("*").alias("single"))
-    ordered = sets.where("outside").join(single, "node", "left").fillna(0, ["single"]).where(F.col("single") <= lacking(n, least)).select(
-        "node", "class", "n", "single", F.explode("items").alias("item")).join(counts.where("count > 1").select("item", "count"), "item").groupBy(
-        "node", "class", "n", "single").agg(F.sort_array(F.collect_list(F.struct("count", "item"))).alias("items"))
-    rare = ordered.select("node", "class", "n", "single", F.posexplode("items").alias("at", "item")).select(
-        "node", "class", "n", (F.col("single") + F.col("at")).alias("place"), "item.item").where(place <= lacking(n, least))
-    steps = F.sequence(step(least) - 1, step(n / similarity) + 1)
-    rare = rare.withColumn("step", F.explode(steps)).where(
-        place <= lacking(n, F.greatest(least, F.floor(F.pow(F.lit(SIZE_STEP), "step")))))
-    return rare.alias("a").join(each.alias("b"), ["item", "step"]).where("a.class != b.class").where(
-        F.col("a.place") <= lacking(F.col("a.n"), F.col("b.n"))).select(F.col("a.node").alias("node"), F.col("b.node").alias("pivot"))
+    sets = members.join(items, "node").select("node", "class", "outside", "items")
+    usual = _usual_elements(sets)
+    rare = materialize(sets.mapInArrow(
+        lambda b: _rarest(b, usual, similarity), "node long, class long, outside boolean, n long, items array<long>"), "near-sets")
+    each = rare.select("node", "class", "outside", "n", F.posexplode("items").alias("place", "item"))
+    shared = F.ceil((F.col("a.n") + F.col("b.n")) * (similarity / (1 + similarity)) - 1e-6)
+    return each.where("outside").alias("a").join(each.alias("b"), "item").where("a.class != b.class").where(
+        (F.col("a.place") <= F.col("a.n") - shared) & (F.col("b.place") <= F.col("b.n") - shared)).select(
+        F.col("a.node").alias("node"), F.col("b.node").alias("pivot"))
 
 
 def similar_links(groups: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 
 from opsflow.llm import near_duplicates
-from opsflow.llm.near_duplicates import COORDINATES, keep_one_of_each, near_duplicate_classes, signatures
+from opsflow.llm.near_duplicates import COORDINATES, keep_one_of_each, near_duplicate_classes, rarest_elements, signatures
 
 
 def weighted_set(text: str | None) -> Counter:
@@ -56,6 +56,18 @@ def test_large_groups(spark, monkeypatch):
     assert {r.doc_id: r.class_id for r in near_duplicate_classes(table).collect()} == classes(texts)
 
 
+def test_similar_sets_share_one_of_their_rarest_elements():
+    rng = np.random.default_rng(4)
+    usual = np.arange(40, 60)
+    for size in [1, 2, 4, 5, 9, 40, 41] * 20:
+        one = rng.choice(60, size, replace=False)
+        other = np.unique(np.concatenate([one[rng.random(size) < 0.9], rng.integers(0, 60, size // 10)]))
+        starts, rare = rarest_elements(np.array([0, len(one), len(one) + len(other)]), np.concatenate([one, other]), usual, 0.8)
+        if len(np.intersect1d(one, other)) >= 0.8 * len(np.union1d(one, other)):
+            assert np.intersect1d(rare[:starts[1]], rare[starts[1]:]).size
+        assert starts[1] <= size // 5 + 1
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(0)
     items = rng.integers(0, 2**63, 900).astype(np.uint64)
