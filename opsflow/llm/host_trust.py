@@ -1,8 +1,9 @@
 """URL filter: rules for hosts and paths, and trust that spreads over the links between hosts.
 
 Pages that a rule allows make their host trusted, pages that a rule blocks make it distrusted. Trust flows along
-links, from a host to those it links to; distrust flows against them, from a host to those that link to it
-(personalised PageRank both ways). Pages that no rule decides get the verdict of their host.
+links, from a host to those it links to (personalised PageRank); distrust flows against them, from a host to those
+that link to it. A host divides its trust among the hosts it links to, but all that link to a blocked host are
+distrusted, however many they are. Pages that no rule decides get the verdict of their host.
 """
 
 from __future__ import annotations
@@ -62,30 +63,32 @@ def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tole
     """Scores of all hosts from ``seeds`` (host, trust, distrust) over ``links`` (src, dst, links).
 
     Returns host, trust and distrust. A round passes on the share ``damping`` of each score: trust to the hosts
-    linked to, distrust to the hosts that link here, by number of links. Scores are in units of the seeds: a
-    host without links keeps its own. Rounds go on until no score changes by more than ``tolerance``; the
-    change shrinks by ``damping`` each time, so their number does not depend on the number of hosts.
+    linked to, by number of links. Against the links, a host receives the mean distrust of the hosts it links to,
+    weighted by number of links, and keeps its own where that is more. So distrust is never above the largest of the
+    seeds. A host without links keeps its own scores. Rounds go on until no score changes by more than ``tolerance``;
+    the change shrinks by ``damping`` each time, so their number does not depend on the number of hosts.
     """
     seeds = materialize(seeds, "host-seeds")
     links = materialize(links, "host-links")
     if links.isEmpty():
         return seeds
     out = links.groupBy(F.col("src")).agg(F.sum("links").alias("of_src"))
-    into = links.groupBy(F.col("dst")).agg(F.sum("links").alias("of_dst"))
-    flows = links.join(out, "src").join(into, "dst")
+    flows = links.join(out, "src").withColumn("share", F.col("links") / F.col("of_src"))
     flows = materialize(
-        flows.select(F.col("src").alias("giver"), F.col("dst").alias("host"), (F.col("links") / F.col("of_src")).alias("trust_share"),
-                     F.lit(0.0).alias("distrust_share"))
-        .unionByName(flows.select(F.col("dst").alias("giver"), F.col("src").alias("host"), F.lit(0.0).alias("trust_share"),
-                                  (F.col("links") / F.col("of_dst")).alias("distrust_share"))), "host-flows")
+        flows.select(F.col("src").alias("giver"), F.col("dst").alias("host"), F.col("share").alias("trust_share"), F.lit(0.0).alias("distrust_share"))
+        .unionByName(flows.select(
+            F.col("dst").alias("giver"), F.col("src").alias("host"), F.lit(0.0).alias("trust_share"), F.col("share").alias("distrust_share"))),
+        "host-flows")
     own = seeds.select("host", F.col("trust").alias("own_trust"), F.col("distrust").alias("own_distrust"))
     scores, change = seeds, 1.0
     while change > tolerance:
         given = (flows.join(scores.withColumnRenamed("host", "giver"), "giver").groupBy("host").agg(
             F.sum(F.col("trust") * F.col("trust_share")).alias("trust"),
             F.sum(F.col("distrust") * F.col("distrust_share")).alias("distrust")))
-        new = own.join(given, "host", "full").select("host", *(
-            (F.coalesce(f"own_{c}", F.lit(0.0)) + damping * F.coalesce(c, F.lit(0.0))).alias(c) for c in ("trust", "distrust")))
+        none = F.lit(0.0)
+        new = own.join(given, "host", "full").select(
+            "host", (F.coalesce("own_trust", none) + damping * F.coalesce("trust", none)).alias("trust"),
+            F.greatest(F.coalesce("own_distrust", none), damping * F.coalesce("distrust", none)).alias("distrust"))
         old = scores.select("host", F.col("trust").alias("old_trust"), F.col("distrust").alias("old_distrust"))
         moved = F.greatest(*(F.abs(F.col(c) - F.coalesce(f"old_{c}", F.lit(0.0))) for c in ("trust", "distrust")))
         new = materialize(new.join(old, "host", "left").withColumn("moved", moved), "host-scores")

@@ -35,20 +35,26 @@ def test_distrust_reaches_hosts_that_link_to_blocked_ones(spark):
     assert verdicts == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow"}
 
 
+def test_distrust_is_not_divided_among_those_that_link_to_a_blocked_host(spark):
+    rows = [(0, "http://bad.com/", "")] + [(i, f"http://farm{i}.com/", "<a href='http://bad.com/'>x</a>") for i in range(1, 30)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.verdict for r in judge_urls(pages, RULES).collect()} == {"block"}
+
+
 def test_scores_equal_repeated_multiplication(spark):
     rng = random.Random(3)
     hosts = [f"h{i}" for i in range(12)]
     links = {(a, b): rng.randint(1, 5) for a in hosts for b in hosts if a != b and rng.random() < 0.3}
     seeds = {h: (rng.random(), rng.random()) for h in hosts[:5]}
     found = spread_trust(spark.createDataFrame([(h, *s) for h, s in seeds.items()], "host string, trust double, distrust double"),
-                         spark.createDataFrame([(a, b, n) for (a, b), n in links.items()], "src string, dst string, links long"), tolerance=1e-3)
+                         spark.createDataFrame([(a, b, n) for (a, b), n in links.items()], "src string, dst string, links long"), tolerance=1e-4)
     trust, distrust = ({h: 0.0 for h in hosts} for _ in range(2))
-    out, into = ({h: sum(n for k, n in links.items() if k[side] == h) for h in hosts} for side in (0, 1))
+    out = {h: sum(n for (a, _), n in links.items() if a == h) for h in hosts}
     for _ in range(200):
         trust = {h: seeds.get(h, (0, 0))[0] + 0.85 * sum(trust[a] * n / out[a] for (a, b), n in links.items() if b == h) for h in hosts}
-        distrust = {h: seeds.get(h, (0, 0))[1] + 0.85 * sum(distrust[b] * n / into[b] for (a, b), n in links.items() if a == h) for h in hosts}
+        distrust = {h: max(seeds.get(h, (0, 0))[1], 0.85 * sum(distrust[b] * n / out[h] for (a, b), n in links.items() if a == h)) for h in hosts}
     for row in found.collect():
-        assert (row.trust, row.distrust) == pytest.approx((trust[row.host], distrust[row.host]), abs=0.05)
+        assert (row.trust, row.distrust) == pytest.approx((trust[row.host], distrust[row.host]), abs=2e-3)
 
 
 def test_empty_table(spark):
