@@ -108,12 +108,14 @@ def _buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The anchored runs of each text; ``seen`` is a hash of the text and the place, equal in whole copies only."""
     for batch in batches:
         for part in byte_slices(batch, "text", 4 << 20):
             text, start, count, anchor = anchored_runs(*_buffer(part.column("text")))
-            doc, tie = (part.column(c).to_numpy() for c in ("doc", "tie"))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor), pa.array(doc[text]), pa.array(_packed(tie[text], start, count))], ["anchor", "doc", "place"])
+            doc, tie, hashed = (part.column(c).to_numpy() for c in ("doc", "tie", "hash"))
+            place = _packed(tie[text], start, count)
+            seen = mix(hashed.view(np.uint64)[text] ^ mix(place.view(np.uint64))).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(doc[text]), pa.array(place), pa.array(seen)], ["anchor", "doc", "place", "seen"])
 
 
 def _squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,8 +236,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     hashes = texts.select("doc", "tie", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
     originals = hashes.groupBy("a", "b").agg(F.min("doc").alias("first"))
     copies = materialize(hashes.join(originals, ["a", "b"]).where("doc != first").select("doc", "tie").distinct(), "text-copies")
-    runs = texts.mapInArrow(_runs, "anchor long, doc long, place long")
-    shared = runs.groupBy("anchor").agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low != high").select("anchor")
+    runs = texts.withColumn("hash", F.xxhash64("text")).mapInArrow(_runs, "anchor long, doc long, place long, seen long")
+    shared = runs.groupBy("anchor").agg(F.min("seen").alias("low"), F.max("seen").alias("high")).where("low != high").select("anchor")
     tie = F.shiftright("place", START_BITS + COUNT_BITS).alias("tie")
     by_text = runs.join(shared, "anchor").groupBy("doc", tie).agg(F.collect_set(F.struct("anchor", "place")).alias("runs")).join(
         copies, ["doc", "tie"], "left_anti")

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from opsflow.llm import repeated_passages
 from opsflow.llm.repeated_passages import equal_strings, remove_repeated_passages
 
 
@@ -42,6 +43,15 @@ def test_removed_bytes_equal_plain_python(spark, seed):
     assert sorted((str(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == expected(rows)
 
 
+def test_texts_that_begin_alike_are_told_apart(spark, monkeypatch):
+    """Also where the short hash that a place carries is the same for both texts."""
+    monkeypatch.setattr(repeated_passages, "TIE_BITS", 0)
+    passage = "".join(random.Random(7).choices("abcdefgh ", k=150))
+    table = spark.createDataFrame([(1, passage), (2, passage + "another end")], "doc_id long, text string")
+    found = remove_repeated_passages(table).collect()
+    assert {r.doc_id: bytes(r.kept) for r in found} == {1: passage.encode(), 2: b"another end"}
+
+
 def test_equal_strings():
     rng = np.random.default_rng(1)
     for letters, length in ((2, 3), (2, 12), (1, 7), (200, 2)):
