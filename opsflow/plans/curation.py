@@ -190,6 +190,14 @@ def most_critical_app(items: DataFrame, relations: DataFrame, apps: DataFrame,
     return best.select("name", "item_id", "application", "criticality_rank")
 
 
+def branch_relations(items: DataFrame, relations: DataFrame, rules: CurationRules = CurationRules()) -> DataFrame:
+    """The relations that the branches of ``items`` need: with an item as the child, or a tier offering as the parent."""
+    ids = items.select(F.col("item_id").alias("wanted_id")).distinct()
+    needed = F.col("wanted_id").isNotNull() | F.col("parent_name").like(rules.tier_pattern)
+    columns = ["rel_id", "child_id", "parent_id", "type_name", "parent_name", "child_team"]
+    return relations.select(*columns).join(ids, F.col("child_id") == F.col("wanted_id"), "left").where(needed).select(*columns)
+
+
 def item_candidates(items: DataFrame, relations: DataFrame, apps: DataFrame, offerings: DataFrame,
                     services: DataFrame, links: DataFrame, groups: DataFrame, locations: DataFrame,
                     rules: CurationRules = CurationRules()) -> DataFrame:
@@ -197,8 +205,11 @@ def item_candidates(items: DataFrame, relations: DataFrame, apps: DataFrame, off
 
     Each branch is first reduced to its distinct output values per item, so
     the join on item id multiplies distinct values, not raw relation rows.
+    The relations are read once: those of items in scope and those to tier
+    offerings are written, and all branches read that smaller table.
     """
     scoped = scoped_items(items, rules).select("item_id", "name", "location_id")
+    relations = materialize(branch_relations(scoped, relations, rules), "item-relations")
     svc = item_services(scoped, relations, offerings, services).select("item_id", "service").distinct()
     app = item_applications(scoped, relations, apps, locations, rules).select(
         "item_id", "application", "environment", "criticality_rank", "service_window", "location").distinct()
