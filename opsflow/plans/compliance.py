@@ -80,9 +80,9 @@ def hosts_in_text(text) -> F.Column:
 def collect_logs(spark: SparkSession, logs: str, day: dt.date, target: str) -> DataFrame:
     """Collect the listed hosts' own lines from the text logs below ``logs``, and keep a copy for each day.
 
-    ``jobs`` holds the job list, one id a line; ``info/job_id=<id>`` what a job says about itself, its hosts among
-    it; ``output/job_id=<id>/host=<host>`` what a host wrote. Below ``target``, the current output is replaced, and
-    so are the day's copies of the output and of the job list.
+    ``jobs`` holds the job list, one id a line; ``info`` what the jobs say about themselves, their hosts among it,
+    each line after the job's id; ``output`` what the hosts wrote, each line after the job's id and the host. Below
+    ``target``, the current output is replaced, and so are the day's copies of the output and of the job list.
     """
     jobs = read_log_lines(spark, f"{logs}/jobs").select(F.col("line").try_cast("long").alias("job_id")).where("job_id IS NOT NULL").distinct()
     info = read_log_lines(spark, f"{logs}/info", "job_id long").join(jobs, "job_id", "left_semi")
