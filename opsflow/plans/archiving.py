@@ -29,7 +29,7 @@ def save_new_files(spark: SparkSession, root: str, state: str) -> None:
     new = read_objects(spark, root).join(files, "path", "left_anti")
     run = (files.agg(F.max("run")).first()[0] or 0) + 1
     inbox_records(new).select("path", "record_no", *RECORD_COLUMNS).write.mode("overwrite").parquet(f"{state}/records/run={run}")
-    new.select("path").coalesce(1).write.mode("overwrite").parquet(f"{state}/files/run={run}")
+    new.select("path").repartition("path").write.mode("overwrite").parquet(f"{state}/files/run={run}")
 
 
 def saved_records(spark: SparkSession, state: str) -> DataFrame:
