@@ -26,11 +26,12 @@ import json
 import time
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 SEARCH_SCHEMA = "slice_start timestamp, slice_end timestamp, body string"
-
+UTC_TIME = pa.timestamp("us", "UTC")
 
 #: Times that a failed request is sent, and seconds before the first repetition; the wait doubles each time.
 ATTEMPTS, WAIT = 5, 0.5
@@ -89,8 +90,10 @@ class SearchReader(DataSourceReader):
         module, _, name = self.options["transport"].partition(":")
         client = getattr(importlib.import_module(module), name)(self.options)
         asked = self.options.get("query", ""), partition.start, partition.end
+        # A batch for every reply: tuples would be gathered by the thousand before they are passed on.
         for body in fetch_pages(client, *asked) if hasattr(client, "page") else client.search(*asked):
-            yield (partition.start, partition.end, body)
+            yield pa.RecordBatch.from_arrays([pa.array([partition.start], UTC_TIME), pa.array([partition.end], UTC_TIME), pa.array([body], pa.string())],
+                                             ["slice_start", "slice_end", "body"])
 
 
 class SearchSource(DataSource):

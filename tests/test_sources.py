@@ -42,3 +42,28 @@ def test_widen_and_unpack(spark):
     assert keys == ["a", "b"]
     wide = widen_attrs(rows, "result", keys).select("a", "b").collect()
     assert sorted((r.a, r.b) for r in wide) == sorted([("1", None), ("", "2")])
+
+
+class NumberedPages:
+    """Made-up search service: any number of pages with one result each."""
+
+    asked = 0
+
+    def page(self, query, start, end, position):
+        NumberedPages.asked += 1
+        return f'{{"results": [{{"n": "{position}"}}]}}'
+
+
+def numbered_pages(options):
+    return NumberedPages()
+
+
+def test_each_search_reply_is_passed_on_before_the_next_is_asked_for():
+    from opsflow.sources.search import SearchReader
+
+    reader = SearchReader({"transport": f"{__name__}:numbered_pages", "start": "2025-06-01", "end": "2025-06-02", "slice_seconds": "86400"})
+    replies = reader.read(reader.partitions()[0])
+    for n in range(3):
+        batch = next(replies)
+        assert batch.num_rows == 1 and batch.column("body")[0].as_py() == f'{{"results": [{{"n": "{n}"}}]}}'
+        assert NumberedPages.asked == n + 1
