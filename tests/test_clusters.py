@@ -4,7 +4,7 @@ from collections import defaultdict
 
 from table_checks import ODD, SF_MEDIUM
 from opsflow.jobs import alerts
-from opsflow.operators.similarity import text_clusters
+from opsflow.operators.similarity import candidate_pairs, similar_pairs, text_clusters
 
 
 def test_made_up_near_copies_cluster_together(spark):
@@ -66,3 +66,18 @@ def test_every_text_of_a_cluster_is_similar_to_another(spark):
     for sets in joined:
         for i, one in enumerate(sets):
             assert any(len(one & other) >= 0.5 * len(one | other) for j, other in enumerate(sets) if i != j)
+
+
+def test_texts_that_meet_by_chance_are_ruled_out_before_their_sets_are_fetched(spark):
+    rng = random.Random(3)
+    sets = {i: frozenset(str(rng.randrange(60)) for _ in range(20)) for i in range(300)}
+    for i in range(0, 300, 10):  # a near copy
+        sets[1000 + i] = frozenset([*sorted(sets[i])[1:], "new"])
+    table = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "text_id long, _sh array<string>")
+    # One hash in each of many bands, so that nearly all pairs meet; the first texts of each band are compared.
+    pairs = candidate_pairs(table, 64, 1, 0.5)
+    found = {(r.text_id, r.rep) for r in pairs.collect()}
+    similar = {(r.text_id, r.rep) for r in similar_pairs(pairs, table, 0.5).collect()}
+    met = candidate_pairs(table, 64, 1, 0.0)
+    assert similar == {(r.text_id, r.rep) for r in similar_pairs(met, table, 0.5).collect()}
+    assert similar and len(found) < met.count() / 3
