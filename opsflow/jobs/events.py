@@ -13,6 +13,7 @@ from opsflow.functions.alerts import field, host_key, is_heartbeat, seconds_betw
 from opsflow.functions.times import relative_time, utc
 from opsflow.operators import alerts as ops
 from opsflow.operators import timeseries as ts_ops
+from opsflow.operators.intervals import WEEK
 from opsflow.operators.relational import one_row_per_id
 from opsflow.operators.slices import copy_in_slices
 from opsflow.session import run_dir
@@ -213,7 +214,8 @@ FROM w GROUP BY node, ws
 def alert_episodes(spark: SparkSession, root: str, gap_seconds: int = 600) -> DataFrame:
     """Runs of a node's alerts no more than ``gap_seconds`` apart."""
     alerts = _node_alerts(spark, root).select("node", "event_id", "ts", "node_identifier")
-    sessions = ts_ops.gap_sessions(alerts, ["node"], "ts", gap_seconds)
+    # Most nodes have few alerts a day: with slices of a week, there are far fewer slices than alerts.
+    sessions = ts_ops.gap_sessions(alerts, ["node"], "ts", gap_seconds, bucket_seconds=WEEK)
     return sessions.groupBy("node", F.col("session_start").alias("episode_start")).agg(
         (F.max("ts") + F.make_dt_interval(secs=F.lit(gap_seconds))).alias("episode_end"),
         F.count(F.lit(1)).alias("events"),

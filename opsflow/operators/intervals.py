@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from opsflow.session import materialize
 
 DAY = 86_400
+WEEK = 7 * DAY
 
 
 def _slice(ts: str, seconds: int) -> Column:

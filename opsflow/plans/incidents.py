@@ -9,7 +9,7 @@ from opsflow.functions.alerts import host_key, parse_ticket_time
 from opsflow.functions.times import as_datetime, utc
 from opsflow.operators.alerts import current_tickets
 from opsflow.operators.graph import connected_components
-from opsflow.operators.intervals import chained_spans, latest_before
+from opsflow.operators.intervals import WEEK, chained_spans, latest_before
 from opsflow.session import materialize
 
 
@@ -53,18 +53,21 @@ def correlate_incidents(episodes: DataFrame, node_apps: DataFrame) -> DataFrame:
 
     Episodes (node, episode_start, episode_end, events) whose nodes share an application and which overlap in time
     are one incident, directly or through others. Per application, overlapping episodes form chains; a graph of
-    chains then joins those that share an episode, so no pairs of episodes are listed.
+    chains then joins those that share an episode, so no pairs of episodes are listed. A chain is known by 16 bytes,
+    and each episode carries those of its chains.
     """
-    episodes = materialize(episodes, "episodes")
-    chained = chained_spans(episodes.join(node_apps, "node"), ["application_id"], "episode_start", "episode_end")
-    chain = F.concat_ws(" ", "application_id", F.unix_micros("chain_start").cast("string"))
-    chained = materialize(chained.select("node", "episode_start", chain.alias("chain")), "episode-chains")
-    first = chained.groupBy("node", "episode_start").agg(F.min("chain").alias("first_chain"))
-    links = chained.join(first, ["node", "episode_start"]).select("first_chain", "chain").distinct()
+    spans = materialize(episodes.select("node", "episode_start", "episode_end", "events").join(node_apps, "node", "left"), "episode-applications")
+    chained = chained_spans(spans.where("application_id IS NOT NULL"), ["application_id"], "episode_start", "episode_end", slice_seconds=WEEK)
+    chain = F.unhex(F.md5(F.concat_ws(" ", "application_id", F.unix_micros("chain_start").cast("string"))))
+    chains = chained.select("node", "episode_start", "events", chain.alias("chain")).groupBy("node", "episode_start").agg(
+        F.first("events").alias("events"), F.collect_set("chain").alias("chains")).withColumn("first_chain", F.array_min("chains"))
+    chains = materialize(chains, "episode-chains")
+    links = chains.where(F.size("chains") > 1).select("first_chain", F.explode("chains").alias("chain")).where("first_chain != chain").distinct()
     joined = connected_components(links, "first_chain", "chain").select(F.col("node_id").alias("first_chain"), "component")
-    alone = F.concat_ws(" ", F.lit("alone"), F.unix_micros("episode_start").cast("string"), "node")
-    placed = materialize(episodes.join(first, ["node", "episode_start"], "left").join(joined, "first_chain", "left").select(
-        "node", "episode_start", "events", F.coalesce("component", alone).alias("incident")), "episode-incidents")
+    alone = F.unhex(F.md5(F.concat_ws(" ", F.lit("alone"), F.unix_micros("episode_start").cast("string"), "node")))
+    placed = materialize(chains.join(joined, "first_chain", "left").select(
+        "node", "episode_start", "events", F.coalesce("component", "first_chain").alias("incident")).unionByName(
+        spans.where("application_id IS NULL").select("node", "episode_start", "events", alone.alias("incident"))), "episode-incidents")
     incidents = placed.groupBy("incident").agg(
         F.min(F.struct("episode_start", "node")).alias("lead"), F.count_distinct("node").alias("nodes"), F.sum("events").alias("events"))
     return placed.drop("events").join(incidents, "incident").select(

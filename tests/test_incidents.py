@@ -7,6 +7,7 @@ import pytest
 
 from opsflow.jobs import incidents
 from opsflow.operators.intervals import chained_spans, latest_before
+from opsflow.plans import incidents as plan
 from table_checks import ODD, SF_MEDIUM, SF_SMALL, assert_same
 
 CASES = [
@@ -65,3 +66,22 @@ def test_chains_of_spans(spark, seconds, touching):
             expected.append((key, low, high, first))
     minutes = {at(m).timestamp(): m for m in range(500)}
     assert sorted((r.key, *(minutes[r[c].timestamp()] for c in ("lo", "hi", "chain_start"))) for r in found) == sorted(expected)
+
+
+def test_only_episodes_of_several_chains_reach_the_graph(spark, monkeypatch):
+    join_up, linked = plan.connected_components, []
+
+    def noted(edges, src, dst):
+        linked.append(edges.count())
+        return join_up(edges, src, dst)
+
+    monkeypatch.setattr(plan, "connected_components", noted)
+    episodes = spark.createDataFrame(
+        [("a", at(0), at(20), 1), ("b", at(10), at(30), 2), ("c", at(25), at(40), 4), ("c", at(90), at(99), 8), ("d", at(0), at(99), 16)],
+        "node string, episode_start timestamp, episode_end timestamp, events long")
+    apps = spark.createDataFrame([("a", "x"), ("b", "x"), ("b", "y"), ("c", "y")], "node string, application_id string")
+    found = {(r.node, r.episode_start.timestamp()): (r.lead_node, r.nodes, r.events) for r in plan.correlate_incidents(episodes, apps).collect()}
+    one = ("a", 3, 7)
+    assert found == {("a", at(0).timestamp()): one, ("b", at(10).timestamp()): one, ("c", at(25).timestamp()): one,
+                     ("c", at(90).timestamp()): ("c", 1, 8), ("d", at(0).timestamp()): ("d", 1, 16)}
+    assert linked == [1]
