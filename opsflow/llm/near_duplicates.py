@@ -35,6 +35,8 @@ COORDINATES = BANDS * BAND_ROWS
 SMALL_GROUP, PIVOTS = 24, 4
 #: Sets whose elements are counted to tell usual elements from rare ones, and how many usual ones are told apart.
 SAMPLED_SETS, USUAL = 1000, 100_000
+#: Bits that tell which elements several sets have: so many for each element, but no more than the limit, in blocks.
+ELEMENT_BITS, MOST_BITS, BLOCK_BITS = 32, 1 << 27, 1 << 18
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -197,6 +199,66 @@ def _rarest(batches: Iterator[pa.RecordBatch], usual: np.ndarray, similarity: fl
                 [*(part.column(c) for c in ("node", "class", "outside")), pa.array(np.diff(bounds)), rare], ["node", "class", "outside", "n", "items"])
 
 
+def _held(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+    """The bits of the elements of all sets by block, each doubled, and one more if the set is ``outside``."""
+    for batch in batches:
+        for part in byte_slices(batch, "items", 1 << 20):
+            lists = part.column("items")
+            bit = lists.flatten().to_numpy(zero_copy_only=False) & (bits - 1)
+            outside = np.repeat(part.column("outside").to_numpy(zero_copy_only=False), np.diff(lists.offsets.to_numpy()))
+            held = np.sort(bit * 2 + outside)
+            blocks, starts = np.unique(held // (2 * BLOCK_BITS), return_index=True)
+            lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(held)).astype(np.int32)), pa.array((held % (2 * BLOCK_BITS)).astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([pa.array(blocks), lists], ["block", "held"])
+
+
+def _met(block: pa.Table) -> pa.Table:
+    """The bits of one block that two sets or more hold, one of them ``outside``."""
+    several, outside, seen = (np.zeros(BLOCK_BITS, bool) for _ in range(3))
+    for chunk in block.column("held").chunks:
+        held = chunk.flatten().to_numpy(zero_copy_only=False)
+        times = np.bincount(held >> 1, minlength=BLOCK_BITS)
+        several |= times + seen > 1
+        seen |= times > 0
+        outside[held[held & 1 == 1] >> 1] = True
+    return pa.table({"block": block.column("block")[:1], "met": pa.array([np.packbits(several & outside, bitorder="little").tobytes()])})
+
+
+def _meeting(batches: Iterator[pa.RecordBatch], met: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in byte_slices(batch, "items", 1 << 20):
+            lists = part.column("items")
+            bounds = lists.offsets.to_numpy().astype(np.int64)
+            bounds -= bounds[0]
+            items = lists.flatten().to_numpy(zero_copy_only=False)
+            bit = items & (8 * len(met) - 1)
+            kept = (met[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+            place = np.arange(len(items)) - bounds[:-1][owners(bounds)]
+            starts = np.concatenate([[0], np.cumsum(kept)])[bounds]
+            pairs = pa.StructArray.from_arrays([pa.array(place[kept]), pa.array(items[kept])], ["place", "item"])
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(c) for c in ("node", "class", "outside", "n")), pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pairs)],
+                ["node", "class", "outside", "n", "items"])
+
+
+def shared_elements(sets: DataFrame) -> DataFrame:
+    """A row (node, class, outside, n, place, item) for each element of ``sets`` that can join two of them.
+
+    Those are the elements that two sets or more have, one of them ``outside``. Most elements are in one set only,
+    such as those around a changed word. Elements are told apart by some bits of their hash, so a few others stay.
+    """
+    total = sets.agg(F.sum(F.size("items"))).first()[0] or 0
+    bits = min(MOST_BITS, max(BLOCK_BITS, 1 << (ELEMENT_BITS * total - 1).bit_length()))
+    met = np.zeros((bits // BLOCK_BITS, BLOCK_BITS // 8), np.uint8)
+    held = sets.select("outside", "items").mapInArrow(lambda b: _held(b, bits), "block long, held array<int>")
+    for row in held.groupBy("block").applyInArrow(_met, "block long, met binary").collect():
+        met[row.block] = np.frombuffer(row.met, np.uint8)
+    met = met.ravel()
+    meeting = sets.mapInArrow(
+        lambda b: _meeting(b, met), "node long, class long, outside boolean, n long, items array<struct<place: long, item: long>>")
+    return meeting.select("node", "class", "outside", "n", F.inline("items"))
+
+
 def _sharing_rare_elements(members: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
     """Pairs (node, pivot) of ``members`` (node, class, outside) that may be similar: all similar ones are among them.
 
@@ -209,7 +271,7 @@ def _sharing_rare_elements(members: DataFrame, items: DataFrame, similarity: flo
     usual = _usual_elements(sets)
     rare = materialize(sets.mapInArrow(
         lambda b: _rarest(b, usual, similarity), "node long, class long, outside boolean, n long, items array<long>"), "near-sets")
-    each = rare.select("node", "class", "outside", "n", F.posexplode("items").alias("place", "item"))
+    each = materialize(shared_elements(rare), "near-elements")
     shared = F.ceil((F.col("a.n") + F.col("b.n")) * (similarity / (1 + similarity)) - 1e-6)
     return each.where("outside").alias("a").join(each.alias("b"), "item").where("a.class != b.class").where(
         (F.col("a.place") <= F.col("a.n") - shared) & (F.col("b.place") <= F.col("b.n") - shared)).select(

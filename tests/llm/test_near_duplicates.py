@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 
 from opsflow.llm import near_duplicates
-from opsflow.llm.near_duplicates import COORDINATES, keep_one_of_each, near_duplicate_classes, rarest_elements, signatures
+from opsflow.llm.near_duplicates import COORDINATES, keep_one_of_each, near_duplicate_classes, rarest_elements, shared_elements, signatures
 
 
 def weighted_set(text: str | None) -> Counter:
@@ -68,6 +68,22 @@ def test_similar_sets_share_one_of_their_rarest_elements():
         assert starts[1] <= size // 5 + 1
 
 
+def test_only_elements_that_can_join_sets_become_rows(spark):
+    """Whatever the number of sets, elements of one set alone, or of sets in the main class alone, give no rows."""
+    rng = np.random.default_rng(6)
+    own = rng.integers(-2**63, 2**63, (400, 50))
+    own[:200, 7] = 11  # in the main class only
+    own[[3, 250], [4, 9]] = 12
+    own[[260, 270], [0, 49]] = -13
+    rows = [(i, max(i, 199), i >= 200, 250, items) for i, items in enumerate(own.tolist())]
+    sets = spark.createDataFrame(rows, "node long, class long, outside boolean, n long, items array<long>").repartition(3)
+    found = {(r.node, r.place, r.item) for r in shared_elements(sets).collect()}
+    assert found >= {(3, 4, 12), (250, 9, 12), (260, 0, -13), (270, 49, -13)}
+    assert all(own[node, place] == item for node, place, item in found)
+    assert len(found) < own.size // 20
+    assert shared_elements(sets.where("node < 0")).count() == 0
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(0)
     items = rng.integers(0, 2**63, 900).astype(np.uint64)
